@@ -149,9 +149,12 @@ WHERE (created_at::TIMESTAMPTZ AT TIME ZONE 'UTC')::DATE BETWEEN DATE '{start}'
 def stage_files_frame(raw: DataFrame, start, end, run_ts=None) -> DataFrame:
     """Events of the files dated in [start, end], one row per id, last read wins.
 
-    Rows with a null event time are kept with null date and hour.
+    Rows with a null event time are kept with null date and hour.  With no
+    range, every file is staged.
     """
-    in_range = raw.where(F.col("file_date").between(parse_date(start), parse_date(end)))
+    in_range = raw
+    if start is not None and end is not None:
+        in_range = raw.where(F.col("file_date").between(parse_date(start), parse_date(end)))
     flat = flatten(in_range, keep=READ_POSITION)
     last = keep_last(flat, ["id"], READ_POSITION)
     return stamp(derive(last), run_ts).select(*EVENT_COLUMNS)
