@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hourlake.operators.graph import bipartite_components, bipartite_pagerank
+from hourlake.operators.similarity import similar_sets
 from hourlake.session import use_utc
 from hourlake.sources.tables import read_table
 
@@ -29,3 +30,17 @@ def repo_actor_pagerank(spark: SparkSession, tables: str) -> DataFrame:
     ranks = bipartite_pagerank(_contribution_edges(read_table(spark, tables, "raw_events")))
     return ranks.where(F.col("kind") == "r").select(F.col("id").alias("repo_id"), "score")
 
+
+
+def similar_repositories(spark: SparkSession, tables: str, threshold: float = 0.30,
+                         min_actors: int = 5) -> DataFrame:
+    """Repository pairs whose contributor sets overlap strongly (Jaccard).
+
+    Repositories with at least `min_actors` distinct actors are compared;
+    pairs at or above `threshold` are reported with their exact similarity.
+    """
+    use_utc(spark)
+    raw = read_table(spark, tables, "raw_events")
+    members = _contribution_edges(raw).select(F.col("repo_id").alias("set_id"), F.col("actor_id").alias("member"))
+    pairs = similar_sets(members, threshold, min_size=min_actors)
+    return pairs.select(F.col("a").alias("repo_a"), F.col("b").alias("repo_b"), "jaccard")

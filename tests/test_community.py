@@ -69,3 +69,35 @@ def test_pagerank_sums_to_one(spark):
     edges = spark.createDataFrame([(1, 10), (2, 10), (2, 11), (3, 12)], "actor_id long, repo_id long")
     total = sum(r.score for r in bipartite_pagerank(edges).collect())
     assert total == pytest.approx(1.0, abs=1e-9)
+
+
+def _brute_jaccard(tables):
+    sets = {}
+    for r, a in duckdb.sql(f"SELECT DISTINCT repo.id, actor.id FROM '{tables}/raw_events.parquet' "
+                           "WHERE repo.id IS NOT NULL AND actor.id IS NOT NULL").fetchall():
+        sets.setdefault(r, set()).add(a)
+    sets = {r: s for r, s in sets.items() if len(s) >= 5}
+    ids = sorted(sets)
+    out = {}
+    for i, a in enumerate(ids):
+        for b in ids[i + 1:]:
+            inter = len(sets[a] & sets[b])
+            if inter:
+                out[(a, b)] = inter / len(sets[a] | sets[b])
+    return out
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+def test_similar_repositories_bounds(spark, scale):
+    from tests.conftest import data_dir
+
+    tables = data_dir(scale)
+    got = {(r.repo_a, r.repo_b): r.jaccard for r in community.similar_repositories(spark, tables).collect()}
+    exact = _brute_jaccard(tables)
+    for pair, j in exact.items():
+        if j >= 0.35:
+            assert pair in got, (pair, j)
+    for pair, j in got.items():
+        assert pair[0] < pair[1]
+        assert exact.get(pair, 0.0) >= 0.25
+        assert abs(j - exact.get(pair, 0.0)) <= 0.1
