@@ -11,9 +11,9 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from hourlake.operators.events import READ_POSITION, stage_events
+from hourlake.operators.events import stage_events
+from hourlake.sources.lake import LAKE_ORDER
 from hourlake.plans.table_jobs import register_report_views
 from hourlake.session import use_utc
 from hourlake.sources import events_table, lake
@@ -27,18 +27,17 @@ def stage_lake_events(spark: SparkSession, lake_root: str, start, end, run_ts=No
     By default every lake file is read, since a late event can sit in a file
     of another day.  With ``slack_days`` only files dated within that many
     days of the range are opened (a partition filter), which bounds the scan
-    of a long-lived lake.  The batch keeps its read position for
-    deduplication.
+    of a long-lived lake.  The batch keeps its read order (``LAKE_ORDER``)
+    for deduplication.
     """
     use_utc(spark)
     if slack_days is None:
-        raw = lake.read_lake_positions(spark, lake_root)
+        raw = lake.read_lake_ordered(spark, lake_root)
     else:
         lo = dt.date.fromisoformat(str(start)[:10]) - dt.timedelta(days=slack_days)
         hi = dt.date.fromisoformat(str(end)[:10]) + dt.timedelta(days=slack_days)
-        raw = lake.read_lake_range(spark, lake_root, lo, hi).withColumn(
-            "file_date", F.make_date("year", "month", "day"))
-    return stage_events(raw, start, end, run_ts, keep=READ_POSITION)
+        raw = lake.read_lake_ordered(spark, lake_root, lo, hi)
+    return stage_events(raw, start, end, run_ts, keep=LAKE_ORDER)
 
 
 def run_daily(
@@ -64,6 +63,6 @@ def run_daily(
     landed = {r.status: r["count"] for r in statuses.groupBy("status").count().collect()}
     batch = stage_lake_events(spark, lake_root, start, end, run_ts, slack_days)
     events_table.ensure_events_table(spark, table)
-    upserted = events_table.upsert_events(spark, batch, table, order_by=READ_POSITION)
+    upserted = events_table.upsert_events(spark, batch, table, order_by=LAKE_ORDER)
     register_report_views(spark, table, engagement_view, hourly_view)
     return {"landing": landed, "upsert": upserted}

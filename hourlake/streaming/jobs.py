@@ -25,8 +25,8 @@ from hourlake.operators.events import READ_POSITION, derive_time_columns, flatte
 from hourlake.functions.engagement import pct_half_up
 from hourlake.session import use_utc
 from hourlake.sources import events_table
-from hourlake.sources.lake import parse_lines_strict
-from hourlake.streaming.feeds import number_lines, read_latest, run_available, write_updates
+from hourlake.sources.lake import LAKE_ORDER, parse_lines_strict
+from hourlake.streaming.feeds import number_lines, order_lines, read_latest, run_available, write_updates
 
 FLAT_EVENT = T.StructType(
     [
@@ -214,12 +214,11 @@ def incremental_load(
     events_table.ensure_events_table(spark, table)
 
     def merge_batch(batch: DataFrame, epoch: int) -> None:
-        numbered = number_lines(batch)
-        parsed = parse_lines_strict(numbered)
+        parsed = parse_lines_strict(order_lines(batch))
         raw = parsed.select(*[F.col("_e").getField(c).alias(c) for c in ("id", "type", "repo", "actor", "created_at")],
-                            *READ_POSITION)
-        flat = flatten_events(raw, keep=READ_POSITION)
-        last = keep_last(flat, ["id"], READ_POSITION)
+                            *LAKE_ORDER)
+        flat = flatten_events(raw, keep=LAKE_ORDER)
+        last = keep_last(flat, ["id"], LAKE_ORDER)
         staged = stamp_extracted_at(derive_time_columns(last), stamp)
         events_table.upsert_events(spark, staged, table)
 
