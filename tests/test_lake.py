@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 
 from hourlake.sources import lake
 
-# Small hand-made lake: a numeric id, a repeated id whose later copy has the
-# earlier time, an event with most fields absent, an offset time, a null
-# time, a blank line, an empty file and a file filed a day late.
+# Small lake made up for these tests: a numeric id, a repeated id whose later
+# copy has the earlier time, an event with most fields absent, an offset time,
+# a null time, a blank line, an empty file and a file filed a day late.
 FILES = {
     "year=2026/month=01/day=01/2.json.gz": [
         '{"id":"1","type":"PushEvent","repo":{"name":"a/x","id":9},"actor":{"login":"ann"},'
@@ -67,6 +67,7 @@ def test_read_lake_range_positions(spark, small_lake):
 
 
 def test_invalid_line_fails_only_inside_range(spark):
+    # "{oops" is a deliberately broken line made up for this test.
     root = write_lake({**FILES, "year=2026/month=01/day=05/1.json.gz": ['{"id":"9"}', "{oops"]})
     with pytest.raises(Exception):
         lake.read_raw_events(spark, root).count()
