@@ -590,3 +590,36 @@ c AS (SELECT repo.name AS repo_name, json_extract_string(payload, '$.comment.bod
 SELECT repo_name, count(*) AS comments, avg(length(body)) AS avg_chars, max(length(body))::BIGINT AS max_chars
 FROM c WHERE body IS NOT NULL GROUP BY 1
 """
+
+
+# --- organisations ---------------------------------------------------------------
+
+
+def org_activity_summary(spark: SparkSession, tables: str) -> DataFrame:
+    """Per owning organisation: events, repositories, actors and engagement.
+
+    Over the current events (last read copy of each id) with a non-null
+    org.id; the login is the one on the organisation's last read event.
+    """
+    cur = current_events(
+        _raw(spark, tables),
+        {"org_id": F.col("org.id"), "org_login": F.col("org.login"), "repo_id": F.col("repo.id"),
+         "actor_id": F.col("actor.id"), "type": F.col("type")},
+    ).where(F.col("org_id").isNotNull())
+    latest = F.struct(*[F.col(c) for c in READ_POSITION])
+    return cur.groupBy("org_id").agg(
+        F.max_by("org_login", latest).alias("org_login"),
+        F.count(F.lit(1)).alias("events"),
+        F.count_distinct("repo_id").alias("repos"),
+        F.count_distinct("actor_id").alias("actors"),
+        F.count_if(is_engagement(F.col("type"))).alias("engagement_events"),
+    )
+
+
+ORG_ACTIVITY_SUMMARY_SQL = f"""
+WITH {CURRENT_SQL.strip()}
+SELECT org.id AS org_id, arg_max(org.login, (file_date, file_hour, line_no)) AS org_login, count(*) AS events,
+       count(DISTINCT repo.id) AS repos, count(DISTINCT actor.id) AS actors,
+       count(*) FILTER (WHERE type IN {ENGAGEMENT_IN_SQL}) AS engagement_events
+FROM cur WHERE org.id IS NOT NULL GROUP BY org.id
+"""

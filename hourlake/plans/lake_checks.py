@@ -135,3 +135,33 @@ SELECT key_name, count(*) AS line_count,
        key_name IN ('id', 'type', 'repo', 'actor', 'created_at') AS declared
 FROM k GROUP BY key_name
 """
+
+
+def slot_publication_delay(spark: SparkSession, tables: str) -> DataFrame:
+    """Per day of the host catalog: how long after its hour each file appeared.
+
+    The delay of a published slot is published_at minus the end of its hour,
+    in minutes.  late_slots counts files that appeared more than an hour
+    after their hour ended.
+    """
+    use_utc(spark)
+    slots = read_table(spark, tables, "hour_slots").where(F.col("status") == 200)
+    hour_end = F.unix_seconds(F.to_timestamp(F.col("slot_date"))) + (F.col("slot_hour") + 1) * 3600
+    delay = ((F.unix_seconds(F.col("published_at")) - hour_end) / 60.0).alias("delay_minutes")
+    return slots.select("slot_date", delay).groupBy("slot_date").agg(
+        F.count(F.lit(1)).alias("published_slots"),
+        F.avg("delay_minutes").alias("avg_delay_minutes"),
+        F.max("delay_minutes").alias("max_delay_minutes"),
+        F.count_if(F.col("delay_minutes") > 60).alias("late_slots"),
+    )
+
+
+SLOT_PUBLICATION_DELAY_SQL = """
+WITH d AS (
+  SELECT slot_date,
+         (epoch(published_at) - (epoch(slot_date::TIMESTAMP) + (slot_hour + 1) * 3600)) / 60.0 AS delay_minutes
+  FROM hour_slots WHERE status = 200)
+SELECT slot_date, count(*) AS published_slots, avg(delay_minutes) AS avg_delay_minutes,
+       max(delay_minutes) AS max_delay_minutes, count(*) FILTER (WHERE delay_minutes > 60) AS late_slots
+FROM d GROUP BY slot_date
+"""

@@ -28,3 +28,7 @@ CASES = [
 @pytest.mark.parametrize("job,sql,ordered", CASES, ids=[c[0].__name__ for c in CASES])
 def test_activity_matches_sql(spark, tables, job, sql, ordered):
     assert_same(job(spark, tables), sql, tables, ordered=ordered)
+
+
+def test_org_activity_summary(spark, tables):
+    assert_same(activity.org_activity_summary(spark, tables), activity.ORG_ACTIVITY_SUMMARY_SQL, tables)

@@ -21,3 +21,7 @@ def test_pending_and_available_partition_the_manifest(spark, tables):
     pending = lake_checks.pending_hours(spark, tables).count()
     available = lake_checks.available_hours(spark, tables).count()
     assert pending + available == 31 * 24
+
+
+def test_slot_publication_delay(spark, tables):
+    assert_same(lake_checks.slot_publication_delay(spark, tables), lake_checks.SLOT_PUBLICATION_DELAY_SQL, tables)
