@@ -108,3 +108,39 @@ def stage_events(raw: DataFrame, start, end, run_ts=None, keep: tuple[str, ...]
     timed = derive_time_columns(flat)
     staged = stamp_extracted_at(filter_event_dates(timed, start, end), run_ts)
     return staged.select(*keep, *[F.col(f.name) for f in EVENTS.fields])
+
+
+def flatten_nested(df: DataFrame, sep: str = ".") -> DataFrame:
+    """Expand every nested struct into top-level columns named by their path.
+
+    ``actor.login`` becomes a column literally named ``actor.login``; arrays
+    and maps stay whole.  One projection of field accesses, built by walking
+    the schema, so it runs in the scan's stage.
+    """
+    from pyspark.sql.types import StructType
+
+    cols = []
+
+    def walk(col: Column, path: list[str], dtype) -> None:
+        if isinstance(dtype, StructType):
+            for field in dtype.fields:
+                walk(col.getField(field.name), path + [field.name], field.dataType)
+        else:
+            cols.append(col.alias(sep.join(path)))
+
+    for field in df.schema.fields:
+        walk(F.col(f"`{field.name}`"), [field.name], field.dataType)
+    return df.select(*cols)
+
+
+def union_batches(*frames: DataFrame, batch_col: str = "batch") -> DataFrame:
+    """Concatenate staged frames, keeping every row and its batch number (1, 2, ...).
+
+    Columns are matched by name; a column missing from a frame is null
+    there.  Deduplication is left to a later step that orders by batch.
+    """
+    tagged = [f.withColumn(batch_col, F.lit(i).cast("int")) for i, f in enumerate(frames, start=1)]
+    out = tagged[0]
+    for f in tagged[1:]:
+        out = out.unionByName(f, allowMissingColumns=True)
+    return out.select(batch_col, *[c for c in out.columns if c != batch_col])

@@ -20,6 +20,7 @@ from hourlake.operators.events import (
     conform_columns as conform,
     derive_time_columns as derive,
     flatten_events as flatten,
+    flatten_nested,
     stage_events as stage,
     stamp_extracted_at as stamp,
 )
@@ -178,3 +179,19 @@ FROM raw_events
 WHERE file_date BETWEEN DATE '{start}' AND DATE '{end}'
 QUALIFY row_number() OVER (PARTITION BY id ORDER BY file_date DESC, file_hour DESC, line_no DESC) = 1
 """
+
+
+def flatten_nested_events(spark: SparkSession, tables: str) -> DataFrame:
+    """Every nested field of the raw events as its own dotted column."""
+    return flatten_nested(_raw(spark, tables))
+
+
+FLATTEN_NESTED_EVENTS_SQL = """
+SELECT id, type,
+       actor.id AS "actor.id", actor.login AS "actor.login", actor.display_login AS "actor.display_login",
+       actor.url AS "actor.url",
+       repo.id AS "repo.id", repo.name AS "repo.name", repo.url AS "repo.url",
+       org.id AS "org.id", org.login AS "org.login",
+       payload, public, created_at, file_date, file_hour, line_no
+FROM raw_events
+"""

@@ -55,3 +55,25 @@ def test_stamp_is_one_value_and_stable(spark, tables):
     assert before - dt.timedelta(seconds=1) <= first[0] <= after
     fixed = staging.stamp_extracted_at(spark, tables, RUN).select("extracted_at").distinct().collect()
     assert [r[0] for r in fixed] == [RUN]
+
+
+def test_flatten_nested_events(spark, tables):
+    assert_same(staging.flatten_nested_events(spark, tables), staging.FLATTEN_NESTED_EVENTS_SQL, tables)
+
+
+def test_flatten_nested_keeps_arrays_and_quotes_dots(spark):
+    from hourlake.operators.events import flatten_nested
+
+    df = spark.createDataFrame([((1, ("x", [1, 2])), "v")], "a struct<b:int, c:struct<d:string, e:array<int>>>, `f.g` string")
+    out = flatten_nested(df)
+    assert out.columns == ["a.b", "a.c.d", "a.c.e", "f.g"]
+    assert out.first()["a.c.e"] == [1, 2]
+
+
+def test_union_batches_operator(spark):
+    from hourlake.operators.events import union_batches
+
+    one = spark.createDataFrame([("1", "x")], "id string, type string")
+    two = spark.createDataFrame([("1", "a/b")], "id string, repo_name string")
+    rows = union_batches(one, two).orderBy("batch").collect()
+    assert [tuple(r) for r in rows] == [(1, "1", "x", None), (2, "1", None, "a/b")]
