@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hourlake.functions.engagement import engagement_count, is_engagement, type_counts
+from hourlake.functions.engagement import engagement_count, type_counts
 from hourlake.functions.time import utc_date, utc_hour
 from hourlake.operators import engagement as eng
 from hourlake.operators.events import filter_event_dates
@@ -317,7 +317,3 @@ def table_partition_stats(spark: SparkSession, tables: str) -> DataFrame:
         .select("date", "rows", "distinct_ids", "duplicate_rows", "min_created_at", "max_created_at")
     )
 
-
-def engagement_filter(types=None):
-    """Column predicate for callers composing their own reports."""
-    return is_engagement(F.col("type"), types)

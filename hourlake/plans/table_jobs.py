@@ -132,27 +132,3 @@ def register_report_views(
 def read_view(spark: SparkSession, view: str) -> DataFrame:
     return spark.table(view)
 
-
-def rows_equal(a: DataFrame, b: DataFrame) -> bool:
-    """Same rows as multisets (used by run checks)."""
-    return a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()
-
-
-
-def _stage_files_sql(where: str) -> str:
-    return f"""
-  SELECT id, type, repo.name AS repo_name, actor.login AS actor_login, created_at::TIMESTAMPTZ AS created_at,
-         (created_at::TIMESTAMPTZ AT TIME ZONE 'UTC')::DATE AS date,
-         hour(created_at::TIMESTAMPTZ AT TIME ZONE 'UTC')::BIGINT AS hour,
-         TIMESTAMPTZ '2026-02-01 00:00:00+00' AS extracted_at
-  FROM raw_events {where}
-  QUALIFY row_number() OVER (PARTITION BY id ORDER BY file_date DESC, file_hour DESC, line_no DESC) = 1"""
-
-
-MERGE_BY_KEY_SQL = f"""
-WITH s AS ({_stage_files_sql("WHERE file_date BETWEEN DATE '2026-01-10' AND DATE '2026-01-20'")})
-SELECT * FROM core_events WHERE id NOT IN (SELECT id FROM s)
-UNION ALL SELECT * FROM s
-"""
-
-EXPORT_EVENTS_BY_DATE_SQL = _stage_files_sql("")

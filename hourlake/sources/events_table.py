@@ -10,7 +10,6 @@ committed.
 
 from __future__ import annotations
 
-import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,7 +18,7 @@ from pyspark.sql import functions as F
 from hourlake.operators.dedup import keep_last
 from hourlake.operators.merge import merge_by_key
 from hourlake.schemas import EVENT_COLUMNS, EVENTS
-from hourlake.session import local_path, new_work_dir
+from hourlake.session import new_work_dir
 
 # The table's column order: Spark keeps partition columns last.
 TABLE_COLUMNS = [c for c in EVENT_COLUMNS if c != "date"] + ["date"]
@@ -141,8 +140,3 @@ def export_by_date(spark: SparkSession, events: DataFrame, folder: str) -> DataF
     reject_null_ids(events).select(*EVENT_COLUMNS).write.mode("overwrite").partitionBy("date").parquet(folder)
     return spark.read.schema(EVENTS).parquet(folder).select(*EVENT_COLUMNS)
 
-
-def folder_exists(path: str) -> bool:
-    import os
-
-    return os.path.exists(local_path(path))
