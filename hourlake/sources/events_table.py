@@ -77,6 +77,30 @@ def _remove_own_folder(spark: SparkSession, path: str) -> None:
     p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
 
 
+# Table formats whose catalogs execute MERGE INTO themselves.
+MERGE_PROVIDERS = ("delta", "iceberg")
+
+
+def table_provider(spark: SparkSession, name: str) -> str:
+    """The table's data source provider, lower case ('parquet', 'delta', ...)."""
+    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect()
+    for r in rows:
+        if r[0] == "Provider":
+            return (r[1] or "").strip().lower()
+    return ""
+
+
+def merge_with_catalog(batch: DataFrame, name: str) -> None:
+    """Upsert through the catalog's own MERGE (row-level formats only)."""
+    src = batch.alias("src")
+    (
+        src.mergeInto(name, F.expr(f"{name}.id = src.id"))
+        .whenMatched().updateAll()
+        .whenNotMatched().insertAll()
+        .merge()
+    )
+
+
 def upsert_events(
     spark: SparkSession,
     batch: DataFrame,
@@ -91,13 +115,20 @@ def upsert_events(
     the keyed merge of stored rows and batch; drop affected partitions left
     empty.  Replaying the same batch leaves the same rows.
 
-    The run is not atomic across partitions and assumes a single writer.
-    Returns counts for the run's log.
+    On a Parquet table the run is not atomic across partitions and assumes
+    a single writer.  On a table format with row-level MERGE (Delta,
+    Iceberg) the deduplicated batch is merged by the catalog instead, in
+    one transaction.  Returns counts for the run's log.
     """
     checked = reject_null_ids(batch)
     if order_by:
         checked = keep_last(checked, ["id"], order_by)
     staged, staged_path = _materialize(spark, checked.select(*EVENT_COLUMNS), "upsert-batch")
+    if table_provider(spark, name) in MERGE_PROVIDERS:
+        merge_with_catalog(staged, name)
+        batch_rows = staged.count()
+        _remove_own_folder(spark, staged_path)
+        return {"batch_rows": batch_rows, "affected_partitions": None, "dropped_partitions": None}
 
     table = read_events_table(spark, name)
     hit = table.join(staged.select("id"), "id", "left_semi").select("date")

@@ -109,3 +109,7 @@ def test_merge_batch_matches_sql(spark, tables):
 
 def test_export_matches_sql(spark, tables):
     assert_same(table_jobs.export_events_by_date(spark, tables), table_jobs.EXPORT_EVENTS_BY_DATE_SQL, tables)
+
+
+def test_parquet_table_uses_partition_rewrite(spark, table):
+    assert events_table.table_provider(spark, table) == "parquet"
