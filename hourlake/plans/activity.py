@@ -18,6 +18,7 @@ from hourlake.functions.text import is_canonical_type, login_looks_automated
 from hourlake.functions.time import parse_event_time, utc_date, utc_hour
 from hourlake.operators.dedup import keep_last
 from hourlake.operators.engagement import top_by
+from hourlake.operators.sessions import gaps
 from hourlake.operators.events import READ_POSITION
 from hourlake.session import use_utc
 from hourlake.sources.tables import read_table
@@ -221,39 +222,11 @@ ORDER BY engagement_events DESC, actor_id ASC LIMIT 20
 def actor_inter_event_gaps(spark: SparkSession, tables: str) -> DataFrame:
     """Per actor with two or more events: mean and longest gap in seconds.
 
-    Gaps are found in two levels so that no single actor's history is sorted
-    in one task: first within each (actor, UTC day), then between the last
-    event of one active day and the first of the next.
+    Gaps are found per (actor, hour) and between consecutive active hours,
+    so no single actor's history is sorted in one task.
     """
-    ev = _actor_events(_raw(spark, tables)).select(
-        "actor_id", F.col("event_time"), utc_date(F.col("event_time")).alias("day")
-    )
-    micros = F.unix_micros(F.col("event_time"))
-    in_day = Window.partitionBy("actor_id", "day").orderBy(micros)
-    daily = (
-        ev.withColumn("gap", micros - F.lag(micros).over(in_day))
-        .groupBy("actor_id", "day")
-        .agg(
-            F.count(F.lit(1)).alias("n"),
-            F.min(micros).alias("first_us"),
-            F.max(micros).alias("last_us"),
-            F.max("gap").alias("inner_gap"),
-        )
-    )
-    across = Window.partitionBy("actor_id").orderBy("day")
-    spans = daily.withColumn("cross_gap", F.col("first_us") - F.lag("last_us").over(across))
-    out = spans.groupBy("actor_id").agg(
-        F.sum("n").alias("events"),
-        F.min("first_us").alias("first_us"),
-        F.max("last_us").alias("last_us"),
-        F.greatest(F.max("inner_gap"), F.max("cross_gap")).alias("max_gap_us"),
-    )
-    return out.where(F.col("events") >= 2).select(
-        "actor_id",
-        F.col("events").cast("long").alias("events"),
-        ((F.col("last_us") - F.col("first_us")) / 1e6 / (F.col("events") - 1)).alias("mean_gap_seconds"),
-        F.floor(F.col("max_gap_us") / 1_000_000).cast("long").alias("max_gap_seconds"),
-    )
+    ev = _actor_events(_raw(spark, tables)).select("actor_id", "event_time")
+    return gaps(ev, "actor_id", "event_time")
 
 
 ACTOR_INTER_EVENT_GAPS_SQL = _ACTOR_CUR_SQL + """

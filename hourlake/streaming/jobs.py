@@ -21,6 +21,7 @@ from hourlake.functions.time import parse_event_time
 from hourlake.operators import validation
 from hourlake.operators.dedup import keep_last
 from hourlake.operators.engagement import cap_engagement, top_by
+from hourlake.operators.sessions import sessionize
 from hourlake.operators.events import READ_POSITION, derive_time_columns, flatten_events, stamp_extracted_at
 from hourlake.functions.engagement import pct_half_up
 from hourlake.session import use_utc
@@ -176,19 +177,15 @@ def engagement_report(spark: SparkSession, firsts: DataFrame, out_folder: str, c
 def actor_sessions(firsts: DataFrame, gap_minutes: int = 30) -> DataFrame:
     """Split each actor's events into sessions broken by more than `gap_minutes` of silence.
 
-    A session window whose gap is one microsecond longer than the limit
-    keeps an event exactly `gap_minutes` after the previous one in the same
-    session; session_end is the last event plus `gap_minutes`.
+    session_end is the last event plus `gap_minutes`; a gap of exactly
+    `gap_minutes` stays in the session.  Computed per (actor, hour) bucket
+    and then across buckets, so a very active actor is spread over many
+    tasks.
     """
     timed = firsts.select("actor_id", parse_event_time(F.col("created_at")).alias("t")).where(
         F.col("t").isNotNull() & F.col("actor_id").isNotNull())
-    sessions = timed.groupBy("actor_id", F.session_window("t", f"{gap_minutes} minutes 1 microsecond")).agg(
-        F.count(F.lit(1)).alias("events"), F.min("t").alias("session_start"), F.max("t").alias("last"))
-    return sessions.select(
-        "actor_id", "session_start",
-        (F.col("last") + F.expr(f"INTERVAL {gap_minutes} MINUTES")).alias("session_end"),
-        "events",
-    )
+    return sessionize(timed, "actor_id", "t", gap_minutes * 60).select(
+        "actor_id", "session_start", "session_end", "events")
 
 
 # --- lake streams ------------------------------------------------------------------
