@@ -1,48 +1,55 @@
-"""Set-similarity join of repositories by their contributor sets.
+"""Exact set-similarity join of repositories by their contributor sets.
 
-MinHash signatures come from one grouped aggregate: for each of ``k`` seeded
-hash functions, the minimum hash over a repository's actors (partial minimums
-combine map-side).  Locality-sensitive banding then proposes candidate pairs:
-two repositories become candidates when all ``rows`` minimums of some band
-agree, which happens with probability 1 - (1 - J**rows)**bands.  Candidates
-are verified with their exact Jaccard similarity, computed by joining the
-smaller repository's actors against the larger one's.
+Candidates come from prefix filtering: members are ordered globally from
+rarest to most common, and each set keeps only its first
+``n - ceil(t * n) + 1`` members (its prefix).  Two sets with Jaccard
+similarity of at least ``t`` always share a prefix member, so joining sets on
+prefix members finds every qualifying pair.  Because common members sort
+last, a member shared by very many sets (an automation account active
+everywhere) almost never enters a prefix and never becomes a join key for
+all of its sets.  Candidates are then verified with their exact similarity,
+and a size filter (``t * |B| <= |A| <= |B| / t``) drops hopeless pairs first.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
+from fractions import Fraction
 
-def minhash_signatures(members: DataFrame, k: int) -> DataFrame:
-    """(set_id, array of k minimum hashes) per set, from (set_id, member) rows."""
-    mins = [F.min(F.xxhash64(F.lit(i), F.col("member"))).alias(f"h{i}") for i in range(k)]
-    sig = members.groupBy("set_id").agg(*mins)
-    return sig.select("set_id", F.array(*[F.col(f"h{i}") for i in range(k)]).alias("sig"))
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 
-def lsh_candidates(signatures: DataFrame, bands: int, rows: int) -> DataFrame:
-    """Distinct (a, b) pairs, a < b, that share all minimums of at least one band."""
-    keyed = signatures.select(
-        "set_id",
-        F.posexplode(F.array(*[
-            F.xxhash64(F.lit(b), *[F.col("sig")[b * rows + j] for j in range(rows)]) for b in range(bands)
-        ])).alias("band", "bucket"),
+def prefix_candidates(members: DataFrame, sizes: DataFrame, threshold: float) -> DataFrame:
+    """Distinct (a, b) pairs, a < b, that share a member in both prefixes."""
+    t = Fraction(str(threshold))
+    freq = members.groupBy("member").agg(F.count(F.lit(1)).alias("freq"))
+    ranked = members.join(freq, "member").join(sizes, "set_id")
+    # Prefix length n - ceil(t n) + 1, in integer arithmetic.
+    need = F.floor((F.col("n") * t.numerator + (t.denominator - 1)) / t.denominator)
+    order = Window.partitionBy("set_id").orderBy("freq", "member")
+    prefix = ranked.withColumn("pos", F.row_number().over(order)).where(
+        F.col("pos") <= F.col("n") - need + 1
+    ).select("member", "set_id", "n")
+    left = prefix.select("member", F.col("set_id").alias("a"), F.col("n").alias("na"))
+    right = prefix.select("member", F.col("set_id").alias("b"), F.col("n").alias("nb"))
+    size_ok = (F.col("na") * t.denominator >= F.col("nb") * t.numerator) & (
+        F.col("nb") * t.denominator >= F.col("na") * t.numerator
     )
-    left = keyed.select(F.col("set_id").alias("a"), "band", "bucket")
-    right = keyed.select(F.col("set_id").alias("b"), "band", "bucket")
-    return left.join(right, ["band", "bucket"]).where(F.col("a") < F.col("b")).select("a", "b").distinct()
+    return left.join(right, "member").where((F.col("a") < F.col("b")) & size_ok).select("a", "b").distinct()
 
 
 def exact_jaccard(pairs: DataFrame, members: DataFrame, sizes: DataFrame) -> DataFrame:
-    """Exact |A and B| / |A or B| for each pair."""
+    """Exact |A and B| / |A or B| for each pair.
+
+    The smaller set's members are joined against the larger set's, so the
+    work per pair is bounded by the smaller set.
+    """
     sized = (pairs.join(sizes.select(F.col("set_id").alias("a"), F.col("n").alias("na")), "a")
              .join(sizes.select(F.col("set_id").alias("b"), F.col("n").alias("nb")), "b"))
     oriented = sized.select(
         F.when(F.col("na") <= F.col("nb"), F.col("a")).otherwise(F.col("b")).alias("small"),
         F.when(F.col("na") <= F.col("nb"), F.col("b")).otherwise(F.col("a")).alias("large"),
-        "a", "b", "na", "nb",
+        "a", "b",
     )
     small_members = members.select(F.col("set_id").alias("small"), "member")
     large_members = members.select(F.col("set_id").alias("large"), "member")
@@ -55,16 +62,14 @@ def exact_jaccard(pairs: DataFrame, members: DataFrame, sizes: DataFrame) -> Dat
     )
 
 
-def similar_sets(members: DataFrame, threshold: float, min_size: int = 1, k: int = 200,
-                 bands: int = 100) -> DataFrame:
-    """Pairs (a < b) of sets with exact Jaccard at least `threshold`.
+def similar_sets(members: DataFrame, threshold: float, min_size: int = 1) -> DataFrame:
+    """Every pair (a < b) of sets with Jaccard similarity at least `threshold`, exactly.
 
     `members` holds (set_id, member) rows; sets smaller than `min_size` are
-    left out.  With the defaults a pair at J = 0.35 is proposed with
-    probability above 0.9999.
+    left out.
     """
     distinct = members.select("set_id", "member").distinct()
     sizes = distinct.groupBy("set_id").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_size)
     kept = distinct.join(sizes.select("set_id"), "set_id", "left_semi")
-    candidates = lsh_candidates(minhash_signatures(kept, k), bands, k // bands)
+    candidates = prefix_candidates(kept, sizes, threshold)
     return exact_jaccard(candidates, kept, sizes).where(F.col("jaccard") >= threshold)

@@ -101,3 +101,32 @@ def test_similar_repositories_bounds(spark, scale):
         assert pair[0] < pair[1]
         assert exact.get(pair, 0.0) >= 0.25
         assert abs(j - exact.get(pair, 0.0)) <= 0.1
+
+
+def test_similar_sets_exact_on_small_input(spark):
+    import itertools
+    import random
+
+    from hourlake.operators.similarity import similar_sets
+
+    # Made-up membership: one member in every set (a hot key), clusters of
+    # overlapping sets, and singletons.
+    rnd = random.Random(11)
+    sets = {s: {0} | {rnd.randint(1, 40) for _ in range(rnd.randint(1, 8))} for s in range(60)}
+    rows = [(s, m) for s, ms in sets.items() for m in ms]
+    df = spark.createDataFrame(rows, "set_id long, member long")
+    got = {(r.a, r.b): r.jaccard for r in similar_sets(df, 0.3).collect()}
+    exp = {}
+    for a, b in itertools.combinations(sorted(sets), 2):
+        j = len(sets[a] & sets[b]) / len(sets[a] | sets[b])
+        if j >= 0.3:
+            exp[(a, b)] = j
+    assert set(got) == set(exp)
+    for k, v in exp.items():
+        assert got[k] == pytest.approx(v)
+
+
+def test_similar_repositories_matches_sql(spark, tables):
+    from tests.oracle import assert_same
+
+    assert_same(community.similar_repositories(spark, tables), community.SIMILAR_REPOSITORIES_SQL, tables)
