@@ -596,3 +596,25 @@ SELECT org.id AS org_id, arg_max(org.login, (file_date, file_hour, line_no)) AS
        count(*) FILTER (WHERE type IN {ENGAGEMENT_IN_SQL}) AS engagement_events
 FROM cur WHERE org.id IS NOT NULL GROUP BY org.id
 """
+
+
+def repo_newcomers_per_day(spark: SparkSession, tables: str) -> DataFrame:
+    """Per repository and UTC day, the actors whose first event in that repository falls on that day.
+
+    Over the current events with an event time, a repository name and an
+    actor id.  One grouped pass finds each (repository, actor) pair's first
+    time; a second counts them per repository and day.
+    """
+    ev = _repo_events(_raw(spark, tables), {"actor_id": F.col("actor.id")}).where(
+        F.col("repo_name").isNotNull() & F.col("actor_id").isNotNull())
+    first = ev.groupBy("repo_name", "actor_id").agg(F.min("event_time").alias("first_time"))
+    return first.groupBy("repo_name", utc_date(F.col("first_time")).alias("date")).agg(
+        F.count(F.lit(1)).alias("newcomers"))
+
+
+REPO_NEWCOMERS_PER_DAY_SQL = f"""
+WITH {CURRENT_SQL.strip()},
+f AS (SELECT repo.name AS repo_name, actor.id AS actor_id, min(created_at::TIMESTAMPTZ) AS t FROM cur
+      WHERE created_at IS NOT NULL AND repo.name IS NOT NULL AND actor.id IS NOT NULL GROUP BY 1, 2)
+SELECT repo_name, (t AT TIME ZONE 'UTC')::DATE AS date, count(*) AS newcomers FROM f GROUP BY 1, 2
+"""

@@ -32,3 +32,7 @@ def test_activity_matches_sql(spark, tables, job, sql, ordered):
 
 def test_org_activity_summary(spark, tables):
     assert_same(activity.org_activity_summary(spark, tables), activity.ORG_ACTIVITY_SUMMARY_SQL, tables)
+
+
+def test_repo_newcomers_per_day(spark, tables):
+    assert_same(activity.repo_newcomers_per_day(spark, tables), activity.REPO_NEWCOMERS_PER_DAY_SQL, tables)
