@@ -113,3 +113,15 @@ def test_export_matches_sql(spark, tables):
 
 def test_parquet_table_uses_partition_rewrite(spark, table):
     assert events_table.table_provider(spark, table) == "parquet"
+
+
+def test_upsert_can_empty_the_null_date_partition(spark):
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS hl_test LOCATION '{shared_root(spark)}/test-warehouse'")
+    name = f"hl_test.events_{uuid.uuid4().hex[:8]}"
+    events_table.ensure_events_table(spark, name)
+    events_table.append_events(spark.createDataFrame(
+        [ev("n", "r/1", None, T0), ev("m", "r/2", D(2026, 1, 1), T0)], EVENTS), name)
+    events_table.upsert_events(spark, spark.createDataFrame([ev("n", "r/1", D(2026, 1, 3), T1)], EVENTS), name)
+    assert table_state(spark, name) == [("m", "r/2", D(2026, 1, 1), T0), ("n", "r/1", D(2026, 1, 3), T1)]
+    parts = {r[0] for r in spark.sql(f"SHOW PARTITIONS {name}").collect()}
+    assert parts == {"date=2026-01-01", "date=2026-01-03"}
