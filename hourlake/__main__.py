@@ -1,7 +1,7 @@
 """Command line: run the scheduled jobs with spark-submit or python -m hourlake.
 
     python -m hourlake run-daily --base-url URL --lake PATH --table NAME --start 2026-01-01 --end 2026-01-31
-    python -m hourlake incremental-load --lake PATH --table NAME --checkpoint PATH
+    python -m hourlake incremental-load --lake PATH --table NAME --checkpoint PATH [--every "10 minutes"]
     python -m hourlake report engagement_report --tables PATH [--out PATH]
 
 The session comes from the environment (spark-submit settings or a local
@@ -39,6 +39,7 @@ def _parser() -> argparse.ArgumentParser:
     inc.add_argument("--table", required=True)
     inc.add_argument("--checkpoint", required=True)
     inc.add_argument("--max-files", type=int, default=None)
+    inc.add_argument("--every", default=None, help='keep running on this trigger, such as "10 minutes"')
 
     rep = sub.add_parser("report", help="compute a report over an events table folder")
     rep.add_argument("name", choices=REPORTS)
@@ -62,7 +63,10 @@ def main(argv: list[str] | None = None) -> int:
         from hourlake.streaming.feeds import lake_line_stream
         from hourlake.streaming.jobs import incremental_load
 
-        incremental_load(spark, lake_line_stream(spark, args.lake, args.max_files), args.table, args.checkpoint)
+        query = incremental_load(spark, lake_line_stream(spark, args.lake, args.max_files), args.table,
+                                 args.checkpoint, every=args.every)
+        if query is not None:
+            query.awaitTermination()
     else:
         from hourlake.plans import reports
 

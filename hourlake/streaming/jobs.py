@@ -197,7 +197,8 @@ def incremental_load(
     table: str,
     checkpoint: str,
     run_ts: dt.datetime | None = None,
-) -> None:
+    every: str | None = None,
+):
     """Merge events of lake files not seen before into the events table.
 
     The file stream's checkpoint records which files are done, so a restart
@@ -205,6 +206,9 @@ def incremental_load(
     they land.  Each micro-batch is staged like ``stage_files`` (null event
     times kept), reduced to the last read copy of each id, and upserted; a
     later micro-batch wins over an earlier one.  One load time per run.
+
+    By default the job catches up with the files present and stops; with
+    `every` it keeps running and returns the streaming query.
     """
     use_utc(spark)
     stamp = run_ts or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
@@ -219,7 +223,7 @@ def incremental_load(
         staged = stamp_extracted_at(derive_time_columns(last), stamp)
         events_table.upsert_events(spark, staged, table)
 
-    run_available(lines.writeStream.foreachBatch(merge_batch), checkpoint)
+    return run_available(lines.writeStream.foreachBatch(merge_batch), checkpoint, spark, every=every)
 
 
 QUARANTINE = T.StructType([

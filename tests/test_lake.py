@@ -99,3 +99,27 @@ def test_manifest_and_listing(spark, small_lake):
     manifest = lake.hourly_manifest(spark, "2026-01-01", "2026-01-01")
     assert lake.pending_hours(manifest, listing).count() == 21
     assert sorted(r.hour for r in lake.available_hours(manifest, listing).collect()) == [2, 3, 10]
+
+
+def test_incremental_load_runs_continuously_and_stops(spark, tmp_path):
+    import time
+    import uuid
+
+    from hourlake.session import shared_root
+    from hourlake.sources import events_table
+    from hourlake.streaming.feeds import lake_line_stream
+    from hourlake.streaming.jobs import incremental_load
+
+    root = write_lake({"year=2026/month=01/day=01/2.json.gz": FILES["year=2026/month=01/day=01/2.json.gz"]})
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS hl_lake LOCATION '{shared_root(spark)}/lake-warehouse'")
+    table = f"hl_lake.events_{uuid.uuid4().hex[:8]}"
+    q = incremental_load(spark, lake_line_stream(spark, root), table, str(tmp_path / "ckpt"), every="1 second")
+    try:
+        q.processAllAvailable()
+        write_lake({"year=2026/month=01/day=02/0.json.gz": FILES["year=2026/month=01/day=02/0.json.gz"]}, root)
+        time.sleep(1)
+        q.processAllAvailable()
+    finally:
+        q.stop()
+    ids = sorted(r.id for r in events_table.read_events_table(spark, table).collect())
+    assert ids == ["1", "2", "3", "7"]
