@@ -131,8 +131,13 @@ def upsert_events(
         return {"batch_rows": batch_rows, "affected_partitions": None, "dropped_partitions": None}
 
     table = read_events_table(spark, name)
-    hit = table.join(staged.select("id"), "id", "left_semi").select("date")
-    affected = [r.date for r in hit.union(staged.select("date")).distinct().collect()]
+    # One small aggregate gives the batch's rows per date and the dates of
+    # stored copies of its ids (those count 0): the affected dates.
+    hit = table.join(staged.select("id"), "id", "left_semi").select("date", F.lit(0).cast("long").alias("n"))
+    per_date = hit.unionByName(staged.groupBy("date").agg(F.count(F.lit(1)).alias("n")))
+    counts = {r.date: r.n for r in per_date.groupBy("date").agg(F.sum("n").alias("n")).collect()}
+    affected = list(counts)
+    batch_rows = int(sum(counts.values()))
     if not affected:
         _remove_own_folder(spark, staged_path)
         return {"batch_rows": 0, "affected_partitions": 0, "dropped_partitions": 0}
@@ -141,7 +146,9 @@ def upsert_events(
     if None in affected:
         in_affected = in_affected | F.col("date").isNull()
     merged = merge_by_key(table.where(in_affected), staged, ["id"])
-    rewritten, rewritten_path = _materialize(spark, merged, "upsert-partitions")
+    rewritten_path = new_work_dir(spark, "upsert-partitions")
+    merged.write.mode("overwrite").partitionBy("date").parquet(rewritten_path)
+    rewritten = spark.read.schema(EVENTS).parquet(rewritten_path)
 
     previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
@@ -150,18 +157,33 @@ def upsert_events(
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
 
-    kept_dates = {r.date for r in rewritten.select("date").distinct().collect()}
+    kept_dates = _partition_dates(spark, rewritten_path)
     emptied = [d for d in affected if d not in kept_dates]
     for d in emptied:
         value = "NULL" if d is None else f"'{d.isoformat()}'"
         spark.sql(f"ALTER TABLE {name} DROP IF EXISTS PARTITION (date = {value})")
     spark.catalog.refreshTable(name)
-    batch_rows = staged.count()
     _remove_own_folder(spark, staged_path)
     _remove_own_folder(spark, rewritten_path)
     return {"batch_rows": batch_rows, "affected_partitions": len(affected), "dropped_partitions": len(emptied)}
 
 
+def _partition_dates(spark: SparkSession, folder: str) -> set:
+    """Dates of the date=... partition folders a write created (no Spark job)."""
+    import datetime as dt
+
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    dates = set()
+    for st in fs.listStatus(path):
+        part = st.getPath().getName()
+        if st.isDirectory() and part.startswith("date="):
+            value = part[len("date="):]
+            dates.add(None if value == "__HIVE_DEFAULT_PARTITION__" else dt.date.fromisoformat(value))
+    return dates
+
+
 def export_by_date(spark: SparkSession, events: DataFrame, folder: str) -> DataFrame:
     """Write events as a folder partitioned by date, replacing its contents.
 
