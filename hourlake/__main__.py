@@ -49,6 +49,7 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Parse the arguments and run one job."""
     args = _parser().parse_args(argv)
     from pyspark.sql import SparkSession
 

@@ -19,6 +19,7 @@ def type_counts(type_col: Column) -> list[Column]:
 
 
 def engagement_count(type_col: Column, name: str = "engagement_events") -> Column:
+    """Rows of any engagement type."""
     return F.count_if(is_engagement(type_col)).alias(name)
 
 

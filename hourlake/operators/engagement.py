@@ -29,14 +29,17 @@ def exclude_bots(events: DataFrame, login_col: str = "actor_login") -> DataFrame
 
 
 def count_events(events: DataFrame, key: str = "repo_name") -> DataFrame:
+    """Rows per group (a null key is a group of its own)."""
     return events.groupBy(key).agg(F.count(F.lit(1)).alias("total_events"))
 
 
 def count_by_type(events: DataFrame, key: str = "repo_name") -> DataFrame:
+    """The four engagement-type counts per group, 0 when none match."""
     return events.groupBy(key).agg(*type_counts(F.col("type")))
 
 
 def count_engagement(events: DataFrame, key: str = "repo_name") -> DataFrame:
+    """Rows of any engagement type per group."""
     return events.groupBy(key).agg(engagement_count(F.col("type")))
 
 

@@ -136,18 +136,22 @@ def top_repositories(spark: SparkSession, tables: str, k: int = 20) -> DataFrame
 
 
 def count_events(spark: SparkSession, tables: str) -> DataFrame:
+    """Events per repository."""
     return eng.count_events(_events(spark, tables))
 
 
 def count_by_type(spark: SparkSession, tables: str) -> DataFrame:
+    """Per repository, the counts of the four engagement types."""
     return eng.count_by_type(_events(spark, tables))
 
 
 def count_engagement(spark: SparkSession, tables: str) -> DataFrame:
+    """Per repository, events of any engagement type."""
     return eng.count_engagement(_events(spark, tables))
 
 
 def engagement_pct(spark: SparkSession, tables: str) -> DataFrame:
+    """Per repository, the engagement share rounded half up to two decimals."""
     return eng.engagement_pct(_events(spark, tables))
 
 

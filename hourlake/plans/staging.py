@@ -136,6 +136,7 @@ def stage_events(
 
 
 def stage_events_sql(start: str, end: str, run_ts: str) -> str:
+    """SQL of stage_events for a range and a fixed run time."""
     return f"""
 SELECT id, type, repo.name AS repo_name, actor.login AS actor_login,
        created_at::TIMESTAMPTZ AS created_at,
@@ -169,6 +170,7 @@ def stage_files(
 
 
 def stage_files_sql(start: str, end: str, run_ts: str) -> str:
+    """SQL of stage_files for a range and a fixed run time."""
     return f"""
 SELECT id, type, repo.name AS repo_name, actor.login AS actor_login,
        created_at::TIMESTAMPTZ AS created_at,

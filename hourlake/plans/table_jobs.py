@@ -130,6 +130,7 @@ def register_report_views(
 
 
 def read_view(spark: SparkSession, view: str) -> DataFrame:
+    """Rows of a published view."""
     return spark.table(view)
 
 

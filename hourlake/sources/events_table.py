@@ -42,6 +42,7 @@ def ensure_events_table(spark: SparkSession, name: str, location: str | None = N
 
 
 def read_events_table(spark: SparkSession, name: str) -> DataFrame:
+    """The table in the events column order."""
     return spark.table(name).select(*EVENT_COLUMNS)
 
 

@@ -11,8 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def table_path(folder: str, name: str) -> str:
+    """Path of a named table in a folder."""
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """A named table of a folder as a DataFrame."""
     return spark.read.parquet(table_path(folder, name))
