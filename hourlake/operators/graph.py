@@ -23,16 +23,22 @@ def bipartite_components(edges: DataFrame, repos: DataFrame, max_rounds: int = 1
 
     `edges` holds distinct (repo_id, actor_id) pairs; `repos` every repository
     node, also those without edges.  Each round moves labels repository ->
-    actor -> repository by two grouped minimums; rounds stop when no label
-    changes.  Minimums combine map-side, so a repository with very many
-    actors does not gather its edges in one task.
+    actor -> repository by two grouped minimums, then lets each repository
+    adopt its label's own label (pointer jumping), which shortens long
+    chains geometrically; rounds stop when no label changes.  Minimums
+    combine map-side, so a repository with very many actors does not gather
+    its edges in one task.
     """
+    edges = _checkpointed(edges.select("repo_id", "actor_id"))
     labels = _checkpointed(repos.select("repo_id", F.col("repo_id").alias("label")).distinct())
     for _ in range(max_rounds):
         actor_label = edges.join(labels, "repo_id").groupBy("actor_id").agg(F.min("label").alias("a_label"))
         offered = edges.join(actor_label, "actor_id").groupBy("repo_id").agg(F.min("a_label").alias("offer"))
         new = labels.join(offered, "repo_id", "left").select(
             "repo_id", F.least(F.col("label"), F.coalesce(F.col("offer"), F.col("label"))).alias("label"))
+        hop = new.select(F.col("repo_id").alias("label"), F.col("label").alias("label_of_label"))
+        new = new.join(hop, "label", "left").select(
+            "repo_id", F.least(F.col("label"), F.coalesce(F.col("label_of_label"), F.col("label"))).alias("label"))
         new = _checkpointed(new)
         changed = new.join(labels.withColumnRenamed("label", "old"), "repo_id").where(
             F.col("label") != F.col("old")).limit(1).count()

@@ -130,3 +130,14 @@ def test_similar_repositories_matches_sql(spark, tables):
     from tests.oracle import assert_same
 
     assert_same(community.similar_repositories(spark, tables), community.SIMILAR_REPOSITORIES_SQL, tables)
+
+
+def test_components_on_a_long_chain(spark):
+    # A made-up chain r0 - a0 - r1 - a1 - ... - r40, plus a separate pair.
+    n = 40
+    edges = [(i, 1000 + i) for i in range(n)] + [(i + 1, 1000 + i) for i in range(n)] + [(500, 2000), (501, 2000)]
+    repos = [(i,) for i in range(n + 1)] + [(500,), (501,)]
+    got = {r.repo_id: r.component_id for r in bipartite_components(
+        spark.createDataFrame(edges, "repo_id long, actor_id long"),
+        spark.createDataFrame(repos, "repo_id long")).collect()}
+    assert got == {**{i: 0 for i in range(n + 1)}, 500: 500, 501: 500}
