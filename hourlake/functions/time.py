@@ -29,13 +29,13 @@ def parse_event_time(text: Column) -> Column:
 
 
 def utc_date(ts: Column) -> Column:
-    """UTC calendar date of an instant (the session time zone is UTC)."""
-    return F.to_date(ts)
+    """UTC calendar date of an instant, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(ts) / 86400).cast("int"))
 
 
 def utc_hour(ts: Column) -> Column:
-    """UTC hour of day, 0-23, as bigint."""
-    return F.hour(ts).cast("long")
+    """UTC hour of day, 0-23, as bigint, whatever the session time zone."""
+    return F.pmod(F.floor(F.unix_seconds(ts) / 3600), F.lit(24)).cast("long")
 
 
 def parse_date(value) -> Column:

@@ -261,7 +261,7 @@ def weekday_hour_distribution(spark: SparkSession, tables: str) -> DataFrame:
     """Events by ISO weekday (1 Monday .. 7 Sunday) and UTC hour of day."""
     events = _events(spark, tables).where(F.col("created_at").isNotNull())
     return events.groupBy(
-        (F.weekday(F.col("created_at")) + 1).cast("int").alias("weekday"),
+        (F.weekday(utc_date(F.col("created_at"))) + 1).cast("int").alias("weekday"),
         utc_hour(F.col("created_at")).alias("hour_of_day"),
     ).agg(F.count(F.lit(1)).alias("total_events"), engagement_count(F.col("type")))
 

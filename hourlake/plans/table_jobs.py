@@ -106,7 +106,7 @@ ORDER BY engagement_events DESC, repo_name ASC NULLS LAST LIMIT {limit}
 def hourly_view_sql(table: str) -> str:
     """Spark SQL of the hourly report over a table."""
     return f"""
-SELECT CAST(hour(created_at) AS BIGINT) AS hour_of_day, count(*) AS total_events,
+SELECT CAST(pmod(floor(unix_seconds(created_at) / 3600), 24) AS BIGINT) AS hour_of_day, count(*) AS total_events,
        {_TYPE_COUNTS}
 FROM {table} GROUP BY 1 ORDER BY hour_of_day ASC NULLS FIRST
 """

@@ -77,3 +77,18 @@ def test_union_batches_operator(spark):
     two = spark.createDataFrame([("1", "a/b")], "id string, repo_name string")
     rows = union_batches(one, two).orderBy("batch").collect()
     assert [tuple(r) for r in rows] == [(1, "1", "x", None), (2, "1", None, "a/b")]
+
+
+def test_dates_and_hours_do_not_depend_on_the_session_zone(spark, tables):
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+    try:
+        from hourlake.functions.time import utc_date, utc_hour
+
+        row = spark.sql("SELECT to_timestamp('2026-01-01T23:30:00-08:00') AS t").select(
+            utc_date(F.col("t")).alias("d"), utc_hour(F.col("t")).alias("h")).first()
+        assert (row.d, row.h) == (dt.date(2026, 1, 2), 7)
+        before = spark.sql("SELECT to_timestamp('1969-12-31T23:30:00Z') AS t").select(
+            utc_date(F.col("t")).alias("d"), utc_hour(F.col("t")).alias("h")).first()
+        assert (before.d, before.h) == (dt.date(1969, 12, 31), 23)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
