@@ -136,3 +136,26 @@ def test_stage_lake_events_with_slack_days(spark, small_lake):
     assert whole == sorted(r.id for r in one_day.collect()) == ["1", "2", "3", "3", "4", "7"]
     assert sorted(r.id for r in none.collect()) == ["1", "2", "3", "3", "4"]
     assert "PartitionFilters: [isnotnull(year" in none._jdf.queryExecution().executedPlan().toString()
+
+
+def test_incremental_load_over_several_micro_batches(spark, tmp_path):
+    import os
+    import uuid
+
+    from hourlake.session import shared_root
+    from hourlake.sources import events_table
+    from hourlake.streaming.feeds import lake_line_stream
+    from hourlake.streaming.jobs import incremental_load
+
+    root = write_lake(FILES)
+    # Give files modification times in read order so the stream sees them so.
+    for i, rel in enumerate(["year=2026/month=01/day=01/2.json.gz", "year=2026/month=01/day=01/3.json.gz",
+                             "year=2026/month=01/day=01/10.json.gz", "year=2026/month=01/day=02/0.json.gz"]):
+        os.utime(os.path.join(root, rel), (1_700_000_000 + i * 60, 1_700_000_000 + i * 60))
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS hl_lake LOCATION '{shared_root(spark)}/lake-warehouse'")
+    table = f"hl_lake.events_{uuid.uuid4().hex[:8]}"
+    incremental_load(spark, lake_line_stream(spark, root, max_files=1), table, str(tmp_path / "ckpt"))
+    rows = {r.id: r for r in events_table.read_events_table(spark, table).collect()}
+    assert sorted(rows) == ["1", "2", "3", "4", "5", "6", "7"]
+    assert rows["3"].type == "PullRequestEvent"
+    assert rows["6"].created_at is None and rows["6"].date is None
