@@ -50,26 +50,27 @@ def bipartite_components(edges: DataFrame, repos: DataFrame, max_rounds: int = 1
 
 def bipartite_pagerank(
     edges: DataFrame, damping: float = 0.85, tol: float = 1e-12, max_rounds: int = 1000,
-    check_every: int = 1,
 ) -> DataFrame:
     """PageRank over an undirected bipartite graph given as (actor_id, repo_id) pairs.
 
     Nodes are keyed by (kind, id) so actor and repository ids never clash.
     Every node has an edge, so no rank is lost and scores keep summing to 1.
-    Rounds continue until the total absolute change is below `tol`, i.e. to
-    the fixed point.  Returns (kind, id, score) for all nodes.
+    Iteration starts from uniform scores and continues until the total
+    absolute change is below `tol`, i.e. to the fixed point.  Each round's scores are checkpointed to the
+    shared folder: a round reads the previous scores twice, so without the
+    cut the plan would double in size every round.  Returns (kind, id, score).
     """
     pairs = edges.select("actor_id", "repo_id").distinct()
     arcs = pairs.select(F.lit("a").alias("src_kind"), F.col("actor_id").alias("src"),
                         F.lit("r").alias("dst_kind"), F.col("repo_id").alias("dst")).unionByName(
         pairs.select(F.lit("r").alias("src_kind"), F.col("repo_id").alias("src"),
                      F.lit("a").alias("dst_kind"), F.col("actor_id").alias("dst")))
-    degree = arcs.groupBy("src_kind", "src").agg(F.count(F.lit(1)).alias("deg"))
     arcs = _checkpointed(arcs)
+    degree = _checkpointed(arcs.groupBy("src_kind", "src").agg(F.count(F.lit(1)).alias("deg")))
     n = degree.count()
-    ranks = _checkpointed(degree.select(
-        F.col("src_kind").alias("kind"), F.col("src").alias("id"), "deg", F.lit(1.0 / n).alias("score")))
-    for i in range(max_rounds):
+    ranks = degree.select(F.col("src_kind").alias("kind"), F.col("src").alias("id"), "deg",
+                          F.lit(1.0 / n).alias("score"))
+    for _ in range(max_rounds):
         share = ranks.select(F.col("kind").alias("src_kind"), F.col("id").alias("src"),
                              (F.col("score") / F.col("deg")).alias("share"))
         incoming = arcs.join(share, ["src_kind", "src"]).groupBy(
@@ -79,11 +80,8 @@ def bipartite_pagerank(
             ((1 - damping) / n + damping * F.coalesce(F.col("inflow"), F.lit(0.0))).alias("score"),
             F.col("score").alias("prev"))
         new = _checkpointed(new)
-        if (i + 1) % check_every == 0:
-            delta = new.select(F.sum(F.abs(F.col("score") - F.col("prev")))).first()[0]
-            ranks = new.drop("prev")
-            if delta is None or delta < tol:
-                break
-        else:
-            ranks = new.drop("prev")
+        delta = new.select(F.sum(F.abs(F.col("score") - F.col("prev")))).first()[0]
+        ranks = new.drop("prev")
+        if delta is None or delta < tol:
+            break
     return ranks.select("kind", "id", "score")
