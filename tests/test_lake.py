@@ -159,3 +159,12 @@ def test_incremental_load_over_several_micro_batches(spark, tmp_path):
     assert sorted(rows) == ["1", "2", "3", "4", "5", "6", "7"]
     assert rows["3"].type == "PullRequestEvent"
     assert rows["6"].created_at is None and rows["6"].date is None
+
+
+def test_register_raw_view_follows_new_files(spark, tmp_path):
+    root = write_lake({"year=2026/month=01/day=02/0.json.gz": FILES["year=2026/month=01/day=02/0.json.gz"]})
+    name = lake.register_raw_view(spark, root, "raw_lake_test")
+    assert spark.sql(f"SELECT count(*) FROM {name}").first()[0] == 1
+    write_lake({"year=2026/month=01/day=01/2.json.gz": FILES["year=2026/month=01/day=01/2.json.gz"]}, root)
+    lake.register_raw_view(spark, root, "raw_lake_test")
+    assert spark.sql("SELECT count(*) FROM raw_lake_test").first()[0] == 4
