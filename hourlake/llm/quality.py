@@ -147,7 +147,9 @@ def judge_quality(
     text_column: str = "text",
     stratum_column: str = "lang",
 ) -> DataFrame:
-    """Judge every document: ``doc_id``, the counts, ``base_failed`` and ``kept``.
+    """Judge every document: ``row``, ``doc_id``, counts, ``base_failed`` and ``kept``.
+
+    ``row`` is a hash of id and text.
 
     ``labels`` has the id column and ``quality`` (1 good, 0 bad); rows with nulls are
     ignored and an id labelled twice counts as good if any label says so.  With
@@ -158,11 +160,12 @@ def judge_quality(
     alike; strata without labels have the base rules only.
     """
     renamed = docs.select(
+        F.xxhash64(id_column, text_column).alias("row"),
         F.col(id_column).alias("doc_id"),
         F.coalesce(F.col(stratum_column).cast("string"), F.lit("")).alias("stratum"),
         F.col(text_column).alias("text"),
     )
-    measured = stored(measures(renamed, ["doc_id", "stratum"]), "quality")
+    measured = stored(measures(renamed, ["row", "doc_id", "stratum"]), "quality")
     verdicts = (
         labels.select(F.col(id_column).alias("doc_id"), "quality").dropna().groupBy("doc_id").agg(
             (F.max("quality") == 1).alias("good")
@@ -175,11 +178,21 @@ def judge_quality(
     over = [F.coalesce(F.col(rule) >= F.col("cutoffs")[i], F.lit(False)) for i, rule in enumerate(RULES)]
     rejected = F.col("base_failed") | F.greatest(*over)
     return judged.join(chosen, "stratum", "left").select(
-        "doc_id", *COUNTS, "base_failed", (~rejected).alias("kept")
+        "row", "doc_id", *COUNTS, "base_failed", (~rejected).alias("kept")
     )
 
 
+def keep_good_documents(
+    docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_column: str = "text"
+) -> DataFrame:
+    """The documents that pass; all columns stay."""
+    judged = judge_quality(docs, labels, id_column=id_column, text_column=text_column)
+    failed = judged.where(~F.col("kept")).select(F.col("row").alias("_row")).distinct()
+    keyed = docs.withColumn("_row", F.xxhash64(id_column, text_column))
+    return keyed.join(failed, "_row", "left_anti").select(*docs.columns)
+
+
 def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Quality counts and verdict of every document."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
-    return judge_quality(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
+    return judge_quality(docs, spark.read.parquet(f"{sf_dir}/labels.parquet")).drop("row")
