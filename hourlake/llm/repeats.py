@@ -159,12 +159,15 @@ def repeated_windows(texts: DataFrame, units: Units, matcher: Matcher) -> DataFr
     """
     runs = stored(texts.select("row", "text").mapInArrow(_runs(units), RUN), "runs")
     shards = runs.count() // RUNS_PER_SHARD + 1
-    shared = runs.groupBy("key").count().where("count > 1").select("key")
-    shared = stored(runs.join(shared, "key"), "shared-runs")
+    # Counts are stored before they are joined: only then can Spark split the rows of
+    # a key that very many documents share.
+    keys = stored(runs.groupBy("key").count().where("count > 1").select("key"), "shared-keys")
+    shared = stored(runs.join(keys, "key"), "shared-runs")
 
     wholes = shared.groupBy("key", "whole").agg(
         F.count("*").alias("copies"), F.min(F.struct("row", "first", "last")).alias("run")
     )
+    wholes = stored(wholes, "different-runs")
     full = shared.join(wholes.where("copies > 1").select("key", "whole"), ["key", "whole"]).select(
         "row", "first", "last"
     )
