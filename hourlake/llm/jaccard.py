@@ -3,8 +3,8 @@
 An inverted index over rare shingles finds which sets can be similar, as in prefix
 filtering, but lists *units* of alike sets instead of single sets:
 
-* Sets that agree in two independent minimal shingles form a unit (large units are
-  split).  A shingle's index list holds one block per unit, with the bounds of its
+* Sets with the same smallest shingle by hash form a unit (large units are split).
+  A shingle's index list holds one block per unit, with the bounds of its
   sets' sizes and positions; pairs of blocks whose bounds rule out the threshold are
   skipped whole.
 * Remaining pairs of units are compared exactly, each in one task.  A set linked to
@@ -75,8 +75,7 @@ def _describe(width: int, percent: int, frequent: np.ndarray, ranks: np.ndarray)
                     digests.append(None), units.append(None), prefixes.append(None)
                     continue
                 digests.append(xxhash.xxh3_128_digest(found.tobytes()))
-                smallest = found[:1].tobytes() + mix(found + np.uint64(1)).min().tobytes()
-                units.append(xxhash.xxh3_64_intdigest(smallest) >> 1)
+                units.append(int(found[0] >> np.uint64(1)))
                 if len(frequent):
                     at = np.minimum(np.searchsorted(frequent, found), len(frequent) - 1)
                     rank = np.where(frequent[at] == found, ranks[at], 0)
