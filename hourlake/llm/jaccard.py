@@ -7,7 +7,9 @@ filtering, but lists *units* of alike sets instead of single sets:
   A shingle's index list holds one block per unit, with the bounds of its
   sets' sizes and positions; pairs of blocks whose bounds rule out the threshold are
   skipped whole.
-* Remaining pairs of units are compared exactly, each in one task.  A set linked to
+* In the remaining pairs of units, small sketches of the sets rule out most of them:
+  two sets differ in at least as many shingles as their sketches in bits.
+* What is left of a pair of units is compared exactly in one task.  A set linked to
   another takes over its group, so sets of one group are never compared again, and
   only links that join groups leave the task: never all pairs.
 
@@ -49,6 +51,20 @@ def prefix_length(size: int, percent: int) -> int:
     return size - (percent * size + 99) // 100 + 1
 
 
+def sketch(found: np.ndarray) -> bytes:
+    """Parities of how many of a set's hashes end in each value, as bits."""
+    counts = np.bincount((found % np.uint64(_SKETCH)).astype(np.int64), minlength=_SKETCH)
+    return np.packbits((counts & 1).astype(np.uint8)).tobytes()
+
+
+def _possible(i: int, others: np.ndarray, sizes: np.ndarray, sketches: np.ndarray, percent: int) -> np.ndarray:
+    """Those of the other sets that sizes and sketches let be similar to set ``i``."""
+    small, large = np.minimum(sizes[others], sizes[i]), np.maximum(sizes[others], sizes[i])
+    others = others[100 * small >= percent * large]
+    apart = np.bitwise_count(sketches[others] ^ sketches[i]).sum(axis=1, dtype=np.int64)
+    return others[(100 + percent) * apart <= (100 - percent) * (sizes[others] + sizes[i])]
+
+
 def _frequent(width: int):
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches, "text"):
@@ -63,17 +79,19 @@ def _frequent(width: int):
 
 
 def _describe(width: int, percent: int, frequent: np.ndarray, ranks: np.ndarray):
-    """Size, digest, unit key and prefix of each document's set."""
+    """Size, digest, sketch, unit key and prefix of each document's set."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches, "text"):
-            sizes, digests, units, prefixes = [], [], [], []
+            sizes, digests, sketches, units, prefixes = [], [], [], [], []
             for text in batch.column("text").to_pylist():
                 found = shingles(text, width)
                 sizes.append(len(found))
                 if not len(found):
-                    digests.append(None), units.append(None), prefixes.append(None)
+                    for column in (digests, sketches, units, prefixes):
+                        column.append(None)
                     continue
+                sketches.append(sketch(found))
                 digests.append(xxhash.xxh3_128_digest(found.tobytes()))
                 units.append(int(found[0] >> np.uint64(1)))
                 if len(frequent):
@@ -83,8 +101,8 @@ def _describe(width: int, percent: int, frequent: np.ndarray, ranks: np.ndarray)
                 prefixes.append(signed(found[: prefix_length(len(found), percent)]))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("row"), batch.column("doc_id"), pa.array(sizes, pa.int64()),
-                 pa.array(digests, pa.binary()), pa.array(units, pa.int64()), pa.array(prefixes, pa.list_(pa.int64()))],
-                ["row", "doc_id", "size", "digest", "unit", "prefix"],
+                 pa.array(digests, pa.binary()), pa.array(sketches, pa.binary()), pa.array(units, pa.int64()), pa.array(prefixes, pa.list_(pa.int64()))],
+                ["row", "doc_id", "size", "digest", "sketch", "unit", "prefix"],
             )
 
     return run
@@ -101,21 +119,13 @@ def joining_links(sets: list[np.ndarray], left: int, percent: int) -> list[tuple
     _, tokens = np.unique(np.concatenate(sets), return_inverse=True)
     ends = np.cumsum(sizes)
     starts = ends - sizes
-    owner = np.repeat(np.arange(count), sizes)
-    # Parities of hashed counts: sets differ in at least as many shingles as bits.
-    parity = np.bincount(owner * _SKETCH + tokens % _SKETCH, minlength=count * _SKETCH).astype(np.uint8) & 1
-    sketches = np.packbits(parity.reshape(count, _SKETCH), axis=1).view(np.uint64)
+    sketches = np.frombuffer(b"".join(map(sketch, sets)), np.uint64).reshape(count, -1)
     group, present = np.arange(count), np.zeros(tokens.max() + 1, bool)
     links = []
     for i in range(left or count):
         others = np.arange(left or i + 1, count)
         others = others[group[others] != group[i]]
-        small, large = np.minimum(sizes[others], sizes[i]), np.maximum(sizes[others], sizes[i])
-        others = others[100 * small >= percent * large]
-        if not len(others):
-            continue
-        apart = np.bitwise_count(sketches[others] ^ sketches[i]).sum(axis=1, dtype=np.int64)
-        others = others[(100 + percent) * apart <= (100 - percent) * (sizes[others] + sizes[i])]
+        others = _possible(i, others, sizes, sketches, percent)
         if not len(others):
             continue
         own = tokens[starts[i] : ends[i]]
@@ -129,6 +139,38 @@ def joining_links(sets: list[np.ndarray], left: int, percent: int) -> list[tuple
     return links
 
 
+def _cuts(shard: pa.Table) -> Iterator[tuple[int, int, int]]:
+    """Bounds of each pair's rows in a sorted shard, and the size of its first side.
+
+    That size is 0 for a unit compared with itself, which has side 0 alone.
+    """
+    pairs, sides = shard.column("pair").to_numpy(), shard.column("side").to_numpy()
+    cuts = [0, *(np.flatnonzero(np.diff(pairs)) + 1).tolist(), len(pairs)]
+    for start, end in zip(cuts, cuts[1:]):
+        yield start, end, int((sides[start:end] == 1).sum())
+
+
+_ORDER = [("pair", "ascending"), ("side", "ascending"), ("digest", "ascending")]
+
+
+def _alike(percent: int):
+    """Members of unit pairs that may be similar to one on the other side."""
+
+    def run(shard: pa.Table) -> pa.Table:
+        shard = shard.sort_by(_ORDER)
+        sizes = shard.column("size").to_numpy()
+        sketches = np.frombuffer(b"".join(shard.column("sketch").to_pylist()), np.uint64).reshape(len(sizes), -1)
+        kept = np.zeros(len(sizes), bool)
+        for start, end, left in _cuts(shard):
+            for i in range(start, start + left if left else end):
+                found = _possible(i, np.arange(start + left if left else i + 1, end), sizes, sketches, percent)
+                kept[found] = True
+                kept[i] |= len(found) > 0
+        return shard.select(["pair", "side", "row", "digest"]).filter(pa.array(kept))
+
+    return run
+
+
 def _sets(width: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches, "text", 1 << 20):
@@ -146,16 +188,11 @@ def _sets(width: int):
 
 def _compare(percent: int):
     def run(shard: pa.Table) -> pa.Table:
-        shard = shard.sort_by([("pair", "ascending"), ("side", "ascending"), ("digest", "ascending")])
-        pairs = shard.column("pair").to_numpy()
-        sides, digests = shard.column("side").to_numpy(), shard.column("digest").to_pylist()
-        members = shard.column("members").to_pylist()
-        cuts = [0, *(np.flatnonzero(np.diff(pairs)) + 1).tolist(), len(pairs)]
+        shard = shard.sort_by(_ORDER)
+        digests, members = shard.column("digest").to_pylist(), shard.column("members").to_pylist()
         found = []
-        for start, end in zip(cuts, cuts[1:]):
+        for start, end, left in _cuts(shard):
             sets = [np.frombuffer(m, np.uint64) for m in members[start:end]]
-            # A unit compared with itself has one side, number 0.
-            left = int((sides[start:end] == 1).sum())
             found += [(digests[start + i], digests[start + j]) for i, j in joining_links(sets, left, percent)]
         a, b = zip(*found) if found else ((), ())
         return pa.table({"a": pa.array(a, pa.binary()), "b": pa.array(b, pa.binary())})
@@ -186,14 +223,14 @@ def similar_groups(
     frequent = table["shingle"].to_numpy(np.int64).view(np.uint64)
     order = np.argsort(frequent)
     kind = docs.schema[id_column].dataType.simpleString()
-    schema = f"row long, doc_id {kind}, size long, digest binary, unit long, prefix array<long>"
+    schema = f"row long, doc_id {kind}, size long, digest binary, sketch binary, unit long, prefix array<long>"
     described = stored(texts.mapInArrow(_describe(width, percent, frequent[order], order + 1), schema), "shingles")
 
     # One of all documents with equal sets stands for them.
     distinct = (
         described.where("digest is not null")
         .groupBy("digest")
-        .agg(F.min_by(F.struct("row", "size", "unit", "prefix"), "row").alias("one"))
+        .agg(F.min_by(F.struct("row", "size", "sketch", "unit", "prefix"), "row").alias("one"))
         .select("digest", "one.*")
     )
     parts = distinct.groupBy("unit").agg(F.ceil(F.count("*") / UNIT_SIZE).alias("parts"))
@@ -228,9 +265,14 @@ def similar_groups(
         F.struct(F.col("other").alias("unit"), F.lit(2).alias("side")),
     )
     tasks = stored(pairs.select("pair", F.inline(sides)).where("unit is not null"), "pairs")
-    members = units.select("unit", "row", "digest").join(tasks, "unit")
+    members = units.select("unit", "row", "digest", "size", "sketch").join(tasks, "unit").drop("unit")
     shards = members.count() // SETS_PER_SHARD + 1
-    wanted = members.groupBy("row", "digest").agg(
+    alike = members.groupBy(F.pmod("pair", F.lit(shards))).applyInArrow(
+        _alike(percent), "pair long, side int, row long, digest binary"
+    )
+    alike = stored(alike, "alike")
+    shards = alike.count() // SETS_PER_SHARD + 1
+    wanted = alike.groupBy("row", "digest").agg(
         F.collect_list(F.struct(F.pmod("pair", F.lit(shards)).alias("shard"), "pair", "side")).alias("tasks")
     )
     one_each = texts.join(wanted, "row").dropDuplicates(["row"])
