@@ -9,7 +9,8 @@ filtering, but lists *units* of alike sets instead of single sets:
   skipped whole.
 * In the remaining pairs of units, small sketches of the sets rule out most of them:
   two sets differ in at least as many shingles as their sketches in bits.
-* What is left of a pair of units is compared exactly in one task.  A set linked to
+* Sets connected by what is left form small clusters (large ones are split).  Each
+  set moves to its cluster once and is compared exactly there.  A set linked to
   another takes over its group, so sets of one group are never compared again, and
   only links that join groups leave the task: never all pairs.
 
@@ -24,7 +25,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from hourlake.llm.scratch import stored
 from hourlake.llm.text import SpanHasher, mix, pieces, signed, word_hashes
@@ -32,9 +33,11 @@ from hourlake.operators.graph import bipartite_components
 
 #: Frequent shingles that sort last in the index.  The bound affects speed alone.
 FREQUENT = 50_000
-#: Sets of a unit before it is split, and sets per task of the comparison.
+#: Sets of a unit before it is split, and sketches per task that compares them.
 UNIT_SIZE = 2_000
-SETS_PER_SHARD = 4_000
+SKETCHES_PER_SHARD = 4_000
+#: Shingles of a cluster before it is split, and per task of the exact comparison.
+SHINGLES_PER_SHARD = 2_000_000
 _SKETCH = 1024
 
 
@@ -154,23 +157,40 @@ _ORDER = [("pair", "ascending"), ("side", "ascending"), ("digest", "ascending")]
 
 
 def _alike(percent: int):
-    """Members of unit pairs that may be similar to one on the other side."""
+    """Pairs of sets that connect all that sketches let be similar."""
 
     def run(shard: pa.Table) -> pa.Table:
         shard = shard.sort_by(_ORDER)
-        sizes = shard.column("size").to_numpy()
+        sizes, digests = shard.column("size").to_numpy(), shard.column("digest").to_pylist()
         sketches = np.frombuffer(b"".join(shard.column("sketch").to_pylist()), np.uint64).reshape(len(sizes), -1)
-        kept = np.zeros(len(sizes), bool)
+        group = np.arange(len(sizes))
+        links = []
         for start, end, left in _cuts(shard):
             for i in range(start, start + left if left else end):
-                found = _possible(i, np.arange(start + left if left else i + 1, end), sizes, sketches, percent)
-                kept[found] = True
-                kept[i] |= len(found) > 0
-        return shard.select(["pair", "side", "row", "digest"]).filter(pa.array(kept))
+                others = np.arange(start + left if left else i + 1, end)
+                for j in _possible(i, others[group[others] != group[i]], sizes, sketches, percent):
+                    if group[j] != group[i]:
+                        links.append((digests[i], digests[j]))
+                        group[start:end][group[start:end] == group[j]] = group[i]
+            group[start:end] = np.arange(start, end)
+        return _link_table(links)
 
     return run
 
 
+def _link_table(links: list[tuple[bytes, bytes]]) -> pa.Table:
+    a, b = zip(*links) if links else ((), ())
+    return pa.table({"a": pa.array(a, pa.binary()), "b": pa.array(b, pa.binary())})
+
+
+def _connected(links: DataFrame) -> DataFrame:
+    """``digest`` and ``group`` of every set in a link."""
+    links = stored(links.distinct(), "links")
+    ends = links.select(F.xxhash64("a", "b").alias("actor_id"), F.explode(F.array("a", "b")).alias("repo_id"))
+    groups = bipartite_components(ends, ends.select("repo_id"))
+    return groups.select(F.col("repo_id").alias("digest"), F.col("component_id").alias("group"))
+
+
 def _sets(width: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches, "text", 1 << 20):
@@ -194,8 +214,7 @@ def _compare(percent: int):
         for start, end, left in _cuts(shard):
             sets = [np.frombuffer(m, np.uint64) for m in members[start:end]]
             found += [(digests[start + i], digests[start + j]) for i, j in joining_links(sets, left, percent)]
-        a, b = zip(*found) if found else ((), ())
-        return pa.table({"a": pa.array(a, pa.binary()), "b": pa.array(b, pa.binary())})
+        return _link_table(found)
 
     return run
 
@@ -265,24 +284,28 @@ def similar_groups(
         F.struct(F.col("other").alias("unit"), F.lit(2).alias("side")),
     )
     tasks = stored(pairs.select("pair", F.inline(sides)).where("unit is not null"), "pairs")
-    members = units.select("unit", "row", "digest", "size", "sketch").join(tasks, "unit").drop("unit")
-    shards = members.count() // SETS_PER_SHARD + 1
-    alike = members.groupBy(F.pmod("pair", F.lit(shards))).applyInArrow(
-        _alike(percent), "pair long, side int, row long, digest binary"
-    )
-    alike = stored(alike, "alike")
-    shards = alike.count() // SETS_PER_SHARD + 1
-    wanted = alike.groupBy("row", "digest").agg(
-        F.collect_list(F.struct(F.pmod("pair", F.lit(shards)).alias("shard"), "pair", "side")).alias("tasks")
+    members = units.select("unit", "digest", "size", "sketch").join(tasks, "unit").drop("unit")
+    shards = members.count() // SKETCHES_PER_SHARD + 1
+    links = "a binary, b binary"
+    alike = members.groupBy(F.pmod("pair", F.lit(shards))).applyInArrow(_alike(percent), links)
+
+    close = stored(units.select("digest", "row", "size").join(_connected(alike), "digest"), "clusters")
+    shards = (close.agg(F.sum("size")).first()[0] or 0) // SHINGLES_PER_SHARD + 1
+    parts = close.groupBy("group").agg(F.ceil(F.sum("size") / SHINGLES_PER_SHARD).cast("int").alias("parts"))
+    part = F.pmod(F.xxhash64("digest"), F.col("parts")).cast("int")
+
+    def task(other: Column) -> Column:
+        pair = F.xxhash64("group", F.least("part", other), F.greatest("part", other))
+        side = F.when(F.col("part") == other, 0).when(F.col("part") < other, 1).otherwise(2)
+        return F.struct(F.pmod(pair, F.lit(shards)).alias("shard"), pair.alias("pair"), side.alias("side"))
+
+    wanted = close.join(parts, "group").withColumn("part", part).select(
+        "row", "digest", F.transform(F.sequence(F.lit(0), F.col("parts") - 1), task).alias("tasks")
     )
     one_each = texts.join(wanted, "row").dropDuplicates(["row"])
     sets = one_each.mapInArrow(_sets(width), "shard long, pair long, side int, digest binary, members binary")
-    links = stored(sets.groupBy("shard").applyInArrow(_compare(percent), "a binary, b binary").distinct(), "links")
+    groups = _connected(sets.groupBy("shard").applyInArrow(_compare(percent), links))
 
-    ends = links.select(F.xxhash64("a", "b").alias("actor_id"), F.explode(F.array("a", "b")).alias("repo_id"))
-    groups = bipartite_components(ends, ends.select("repo_id")).select(
-        F.col("repo_id").alias("digest"), F.col("component_id").alias("group")
-    )
     grouped = described.select("row", "doc_id", "size", "digest").join(groups, "digest", "left")
     grouped = grouped.withColumn("group", F.coalesce("group", "digest"))
     smallest = grouped.where("group is not null").groupBy("group").agg(F.min("doc_id").alias("component_id"))

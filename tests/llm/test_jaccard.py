@@ -39,9 +39,10 @@ def made_up_texts():
     return texts
 
 
-@pytest.mark.parametrize("unit_size", [2_000, 3])
-def test_groups_match_all_pairs(spark, monkeypatch, unit_size):
+@pytest.mark.parametrize("unit_size, shard", [(2_000, 2_000_000), (3, 500)])
+def test_groups_match_all_pairs(spark, monkeypatch, unit_size, shard):
     monkeypatch.setattr(jaccard, "UNIT_SIZE", unit_size)
+    monkeypatch.setattr(jaccard, "SHINGLES_PER_SHARD", shard)
     texts = made_up_texts()
     docs = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], "doc_id long, text string, row string")
     got = sorted((r.doc_id, r.n_shingles, r.component_id) for r in similar_groups(docs).collect())
