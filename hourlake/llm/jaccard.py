@@ -6,7 +6,7 @@ filtering, but lists *units* of alike sets instead of single sets:
 * Sets with the same smallest shingle by hash form a unit (large units are split).
   A shingle's index list holds one block per unit, with the bounds of its
   sets' sizes and positions; pairs of blocks whose bounds rule out the threshold are
-  skipped whole.
+  skipped whole, as are pairs of units that share too few shingles for their sizes.
 * In the remaining pairs of units, small sketches of the sets rule out most of them:
   two sets differ in at least as many shingles as their sketches in bits.
 * Sets connected by what is left form small clusters (large ones are split).  Each
@@ -268,15 +268,23 @@ def similar_groups(
         blocks.join(blocks.groupBy("shingle").count().where("count > 1").select("shingle"), "shingle"), "index"
     )
     a, b = shared.alias("a"), shared.alias("b")
-    possible = (
-        (F.col("a.unit") < F.col("b.unit"))
-        & (100 * F.col("a.most") >= percent * F.col("b.least"))
-        & (100 * F.col("b.most") >= percent * F.col("a.least"))
-        & ((100 + percent) * F.least("a.rest", "b.rest") >= percent * (F.col("a.least") + F.col("b.least")))
+    sizes_fit = (100 * F.col("a.most") >= percent * F.col("b.least")) & (
+        100 * F.col("b.most") >= percent * F.col("a.least")
     )
-    across = a.join(b, (F.col("a.shingle") == F.col("b.shingle")) & possible).select(
-        F.col("a.unit").alias("one"), F.col("b.unit").alias("other")
-    ).distinct()
+    # True of the first shingle that two similar sets share, not of the later ones.
+    first_fits = (100 + percent) * F.least("a.rest", "b.rest") >= percent * (F.col("a.least") + F.col("b.least"))
+    same = (F.col("a.shingle") == F.col("b.shingle")) & (F.col("a.unit") < F.col("b.unit")) & sizes_fit
+    counted = a.join(b, same).groupBy(F.col("a.unit").alias("one"), F.col("b.unit").alias("other")).agg(
+        F.count("*").alias("shared"),
+        F.max(first_fits).alias("fits"),
+        F.min(F.least("a.least", "b.least")).alias("least"),
+        F.max(F.greatest("a.most", "b.most")).alias("most"),
+    )
+    # The rarer end of one prefix lies within the other, so similar sets share at least
+    # their overlap less what follows the prefix.
+    most = F.least("most", F.col("least") * 100 / percent)
+    needed = percent * (F.col("least") + most) / (100 + percent) - percent * most / 100
+    across = counted.where(F.col("fits") & (F.col("shared") + 1 >= needed)).select("one", "other")
     within = units.groupBy("unit").count().where("count > 1").select(F.col("unit").alias("one"), F.lit(None).cast("long").alias("other"))
     pairs = across.unionByName(within).withColumn("pair", F.xxhash64("one", "other"))
     sides = F.array(
