@@ -7,8 +7,8 @@ filtering, but lists *units* of alike sets instead of single sets:
   A shingle's index list holds one block per unit, with the bounds of its
   sets' sizes and positions; pairs of blocks whose bounds rule out the threshold are
   skipped whole, as are pairs of units that share too few shingles for their sizes.
-* In the remaining pairs of units, small sketches of the sets rule out most of them:
-  two sets differ in at least as many shingles as their sketches in bits.
+* Among connected units, small sketches of the sets rule out most pairs: two sets
+  differ in at least as many shingles as their sketches in bits.
 * Sets connected by what is left form small clusters (large ones are split).  Each
   set moves to its cluster once and is compared exactly there.  A set linked to
   another takes over its group, so sets of one group are never compared again, and
@@ -191,6 +191,25 @@ def _connected(links: DataFrame) -> DataFrame:
     return groups.select(F.col("repo_id").alias("digest"), F.col("component_id").alias("group"))
 
 
+def _dealt(members: DataFrame, weight: Column, limit: int) -> DataFrame:
+    """Add ``tasks``, in which each member meets all others of its group.
+
+    A group beyond the limit is split into parts, of which each two meet in a task.
+    """
+    weighed = members.groupBy("group").agg(F.sum(weight).alias("weight"))
+    shards = (weighed.agg(F.sum("weight")).first()[0] or 0) // limit + 1
+    parts = weighed.select("group", F.ceil(F.col("weight") / limit).cast("int").alias("parts"))
+    part = F.pmod(F.xxhash64("digest"), F.col("parts")).cast("int")
+
+    def task(other: Column) -> Column:
+        pair = F.xxhash64("group", F.least("part", other), F.greatest("part", other))
+        side = F.when(F.col("part") == other, 0).when(F.col("part") < other, 1).otherwise(2)
+        return F.struct(F.pmod(pair, F.lit(shards)).alias("shard"), pair.alias("pair"), side.alias("side"))
+
+    tasks = F.transform(F.sequence(F.lit(0), F.col("parts") - 1), task)
+    return members.join(parts, "group").withColumn("part", part).withColumn("tasks", tasks).drop("part", "parts")
+
+
 def _sets(width: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches, "text", 1 << 20):
@@ -285,31 +304,21 @@ def similar_groups(
     most = F.least("most", F.col("least") * 100 / percent)
     needed = percent * (F.col("least") + most) / (100 + percent) - percent * most / 100
     across = counted.where(F.col("fits") & (F.col("shared") + 1 >= needed)).select("one", "other")
-    within = units.groupBy("unit").count().where("count > 1").select(F.col("unit").alias("one"), F.lit(None).cast("long").alias("other"))
-    pairs = across.unionByName(within).withColumn("pair", F.xxhash64("one", "other"))
-    sides = F.array(
-        F.struct(F.col("one").alias("unit"), F.when(F.col("other").isNull(), 0).otherwise(1).alias("side")),
-        F.struct(F.col("other").alias("unit"), F.lit(2).alias("side")),
+    # Units in reach of each other, also by way of others, compare sketches together.
+    reach = _connected(across.select(F.col("one").alias("a"), F.col("other").alias("b")))
+    near = units.select("digest", "size", "sketch", "unit").join(
+        reach.withColumnRenamed("digest", "unit"), "unit", "left"
     )
-    tasks = stored(pairs.select("pair", F.inline(sides)).where("unit is not null"), "pairs")
-    members = units.select("unit", "digest", "size", "sketch").join(tasks, "unit").drop("unit")
-    shards = members.count() // SKETCHES_PER_SHARD + 1
+    near = stored(near.withColumn("group", F.coalesce("group", "unit")).drop("unit"), "near")
+    several = near.groupBy("group").count().where("count > 1").select("group")
+    compared = _dealt(near.join(several, "group"), F.lit(1), SKETCHES_PER_SHARD)
     links = "a binary, b binary"
-    alike = members.groupBy(F.pmod("pair", F.lit(shards))).applyInArrow(_alike(percent), links)
+    alike = compared.select("digest", "size", "sketch", F.inline("tasks")).groupBy("shard").applyInArrow(
+        _alike(percent), links
+    )
 
     close = stored(units.select("digest", "row", "size").join(_connected(alike), "digest"), "clusters")
-    shards = (close.agg(F.sum("size")).first()[0] or 0) // SHINGLES_PER_SHARD + 1
-    parts = close.groupBy("group").agg(F.ceil(F.sum("size") / SHINGLES_PER_SHARD).cast("int").alias("parts"))
-    part = F.pmod(F.xxhash64("digest"), F.col("parts")).cast("int")
-
-    def task(other: Column) -> Column:
-        pair = F.xxhash64("group", F.least("part", other), F.greatest("part", other))
-        side = F.when(F.col("part") == other, 0).when(F.col("part") < other, 1).otherwise(2)
-        return F.struct(F.pmod(pair, F.lit(shards)).alias("shard"), pair.alias("pair"), side.alias("side"))
-
-    wanted = close.join(parts, "group").withColumn("part", part).select(
-        "row", "digest", F.transform(F.sequence(F.lit(0), F.col("parts") - 1), task).alias("tasks")
-    )
+    wanted = _dealt(close, F.col("size"), SHINGLES_PER_SHARD).select("row", "digest", "tasks")
     one_each = texts.join(wanted, "row").dropDuplicates(["row"])
     sets = one_each.mapInArrow(_sets(width), "shard long, pair long, side int, digest binary, members binary")
     groups = _connected(sets.groupBy("shard").applyInArrow(_compare(percent), links))

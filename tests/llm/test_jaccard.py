@@ -43,6 +43,7 @@ def made_up_texts():
 def test_groups_match_all_pairs(spark, monkeypatch, unit_size, shard):
     monkeypatch.setattr(jaccard, "UNIT_SIZE", unit_size)
     monkeypatch.setattr(jaccard, "SHINGLES_PER_SHARD", shard)
+    monkeypatch.setattr(jaccard, "SKETCHES_PER_SHARD", unit_size * 5)
     texts = made_up_texts()
     docs = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], "doc_id long, text string, row string")
     got = sorted((r.doc_id, r.n_shingles, r.component_id) for r in similar_groups(docs).collect())
