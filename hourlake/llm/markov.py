@@ -30,20 +30,22 @@ HELD_WORDS = 60_000
 SEQUENCE = 128
 #: No word can equal this token: words hold no spaces.
 END = xxhash.xxh3_64_intdigest(b" end")
+#: Which byte values are white space between words.
+_SPACE = np.isin(np.arange(256), list(b" \t\n\x0b\x0c\r"))
 
 
 def tokens(text: bytes) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of the lower-cased words and the end token, and each one's shared class."""
-    found = text.lower().split()
-    shared = np.fromiter((hash_ending(w[-2:]) for w in found), np.int64, len(found))
+    text = text.lower()
+    found = text.split()
+    codes = np.frombuffer(b"  %b " % text, np.uint8)
+    space = _SPACE[codes]
+    ends = np.flatnonzero(~space[:-1] & space[1:])
+    before = np.where(space[ends - 1], 0, codes[ends - 1]).astype(np.int64)
+    shared = (before * 256 + codes[ends]) * 40503 % 65521 % SHARED_CLASSES
     return np.append(word_hashes(found), np.uint64(END)), np.append(shared, 0)
 
 
-def hash_ending(ending: bytes) -> int:
-    """The shared class of words with these last bytes."""
-    return int.from_bytes(ending) * 40503 % 65521 % SHARED_CLASSES
-
-
 @dataclass(frozen=True)
 class Vocabulary:
     """Training counts: the held words by hash, and totals of the shared classes."""

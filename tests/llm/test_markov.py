@@ -46,6 +46,13 @@ def test_likelihood_and_expected_counts_match_all_paths():
         assert got == pytest.approx(want)
 
 
+def test_words_share_a_class_by_their_last_two_bytes():
+    hashes, shared = markov.tokens("a\tba  Xba\né xé b ".encode())
+    assert len(hashes) == len(shared) == 7
+    pair = lambda ending: int.from_bytes(ending) * 40503 % 65521 % markov.SHARED_CLASSES
+    assert shared.tolist() == [pair(e) for e in (b"a", b"ba", b"ba", "é".encode(), "é".encode(), b"b")] + [0]
+
+
 @pytest.mark.parametrize("held", [60_000, 5])
 def test_scores(spark, monkeypatch, held):
     monkeypatch.setattr(markov, "HELD_WORDS", held)
