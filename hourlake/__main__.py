@@ -31,8 +31,6 @@ def _parser() -> argparse.ArgumentParser:
     daily.add_argument("--table", required=True)
     daily.add_argument("--start", required=True)
     daily.add_argument("--end", required=True)
-    daily.add_argument("--slack-days", type=int, default=None,
-                       help="read only lake files within this many days of the range")
 
     inc = sub.add_parser("incremental-load", help="merge lake files not seen before into the table")
     inc.add_argument("--lake", required=True)
@@ -57,8 +55,7 @@ def main(argv: list[str] | None = None) -> int:
     if args.command == "run-daily":
         from hourlake.plans.daily import run_daily
 
-        log = run_daily(spark, args.base_url, args.lake, args.table, args.start, args.end,
-                        slack_days=args.slack_days)
+        log = run_daily(spark, args.base_url, args.lake, args.table, args.start, args.end)
         print(json.dumps(log, default=str))
     elif args.command == "incremental-load":
         from hourlake.streaming.feeds import lake_line_stream

@@ -18,7 +18,7 @@ def _checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def bipartite_components(edges: DataFrame, repos: DataFrame, max_rounds: int = 1000) -> DataFrame:
+def bipartite_components(edges: DataFrame, repos: DataFrame) -> DataFrame:
     """Label each repository with the smallest repository id of its component.
 
     `edges` holds distinct (repo_id, actor_id) pairs; `repos` every repository
@@ -31,7 +31,7 @@ def bipartite_components(edges: DataFrame, repos: DataFrame, max_rounds: int = 1
     """
     edges = _checkpointed(edges.select("repo_id", "actor_id"))
     labels = _checkpointed(repos.select("repo_id", F.col("repo_id").alias("label")).distinct())
-    for _ in range(max_rounds):
+    while True:
         actor_label = edges.join(labels, "repo_id").groupBy("actor_id").agg(F.min("label").alias("a_label"))
         offered = edges.join(actor_label, "actor_id").groupBy("repo_id").agg(F.min("a_label").alias("offer"))
         new = labels.join(offered, "repo_id", "left").select(
@@ -56,7 +56,8 @@ def bipartite_pagerank(
     Nodes are keyed by (kind, id) so actor and repository ids never clash.
     Every node has an edge, so no rank is lost and scores keep summing to 1.
     Iteration starts from uniform scores and continues until the total
-    absolute change is below `tol`, i.e. to the fixed point.  Each round's scores are checkpointed to the
+    absolute change is below `tol`, i.e. to the fixed point; it is an error if
+    `max_rounds` do not get there.  Each round's scores are checkpointed to the
     shared folder: a round reads the previous scores twice, so without the
     cut the plan would double in size every round.  Returns (kind, id, score).
     """
@@ -84,4 +85,6 @@ def bipartite_pagerank(
         ranks = new.drop("prev")
         if delta is None or delta < tol:
             break
+    else:
+        raise RuntimeError(f"PageRank did not converge to {tol} in {max_rounds} rounds")
     return ranks.select("kind", "id", "score")

@@ -20,24 +20,15 @@ from hourlake.sources import events_table, lake
 from hourlake.sources.landing import Fetch, land_archives
 
 
-def stage_lake_events(spark: SparkSession, lake_root: str, start, end, run_ts=None,
-                      slack_days: int | None = None) -> DataFrame:
+def stage_lake_events(spark: SparkSession, lake_root: str, start, end, run_ts=None) -> DataFrame:
     """Stage lake events whose UTC event date lies in [start, end].
 
-    By default every lake file is read, since a late event can sit in a file
-    of another day.  With ``slack_days`` only files dated within that many
-    days of the range are opened (a partition filter), which bounds the scan
-    of a long-lived lake.  The batch keeps its read order (``LAKE_ORDER``)
-    for deduplication.
+    Every lake file is read, since a late event can sit in a file of any other
+    day; ``incremental_load`` is the way to read each file only once.  The batch
+    keeps its read order (``LAKE_ORDER``) for deduplication.
     """
     use_utc(spark)
-    if slack_days is None:
-        raw = lake.read_lake_ordered(spark, lake_root)
-    else:
-        lo = dt.date.fromisoformat(str(start)[:10]) - dt.timedelta(days=slack_days)
-        hi = dt.date.fromisoformat(str(end)[:10]) + dt.timedelta(days=slack_days)
-        raw = lake.read_lake_ordered(spark, lake_root, lo, hi)
-    return stage_events(raw, start, end, run_ts, keep=LAKE_ORDER)
+    return stage_events(lake.read_lake_ordered(spark, lake_root), start, end, run_ts, keep=LAKE_ORDER)
 
 
 def run_daily(
@@ -51,7 +42,6 @@ def run_daily(
     fetch: Fetch | None = None,
     engagement_view: str = "engagement_report_view",
     hourly_view: str = "hourly_report_view",
-    slack_days: int | None = None,
 ) -> dict:
     """Land missing archives, stage by event date, upsert, publish the views.
 
@@ -61,7 +51,7 @@ def run_daily(
     use_utc(spark)
     statuses = land_archives(spark, start, end, base_url, lake_root, fetch)
     landed = {r.status: r["count"] for r in statuses.groupBy("status").count().collect()}
-    batch = stage_lake_events(spark, lake_root, start, end, run_ts, slack_days)
+    batch = stage_lake_events(spark, lake_root, start, end, run_ts)
     events_table.ensure_events_table(spark, table)
     upserted = events_table.upsert_events(spark, batch, table, order_by=LAKE_ORDER)
     register_report_views(spark, table, engagement_view, hourly_view)

@@ -26,13 +26,17 @@ CHUNK = 8 * 1024 * 1024
 Fetch = Callable[[str], tuple]
 
 
-def url_fetch(url: str):
-    """Open a URL (http, https or file).  A missing file or HTTP 404 is 404."""
+def url_fetch(url: str, headers: dict[str, str] | None = None):
+    """Open a URL (http, https or file).  A missing file or HTTP 404 is 404.
+
+    Some hosts refuse clients that do not name themselves; pass
+    ``functools.partial(url_fetch, headers={"User-Agent": ...})`` as `fetch`.
+    """
     import urllib.error
     import urllib.request
 
     try:
-        resp = urllib.request.urlopen(url, timeout=600)
+        resp = urllib.request.urlopen(urllib.request.Request(url, headers=headers or {}), timeout=600)
     except urllib.error.HTTPError as err:
         return err.code, None
     except urllib.error.URLError as err:
@@ -42,6 +46,12 @@ def url_fetch(url: str):
     return getattr(resp, "status", None) or 200, resp
 
 
+def announced_size(body) -> int | None:
+    """The length that the host gave for a response, if it gave one."""
+    length = getattr(body, "headers", None) and body.headers.get("Content-Length")
+    return int(length) if length else None
+
+
 def land_archives(
     spark: SparkSession,
     start,
@@ -55,8 +65,9 @@ def land_archives(
 
     One row per slot: 'exists' when its lake path is already present (it is
     never fetched again), 'uploaded' when fetched and written, 'not_found'
-    when the host answers 404.  Any other answer fails the run; files landed
-    before the failure stay, and a rerun skips them.
+    when the host answers 404.  Any other answer, or a response that ends before
+    its announced length, fails the run; files landed before the failure stay,
+    and a rerun skips them.
     """
     opener = fetch or url_fetch
     manifest = hourly_manifest(spark, start, end, base_url)
@@ -65,7 +76,10 @@ def land_archives(
         "date", "hour", "rel_path", F.lit("exists").alias("status")
     )
     missing = manifest.join(listing, "rel_path", "left_anti")
-    root = lake_root.rstrip("/")
+    # One address for driver and executors, resolved as Spark's own scans do.
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(lake_root)
+    hadoop_fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    root = hadoop_fs.makeQualified(path).toString().rstrip("/")
 
     def copy_slots(batches):
         import os
@@ -74,11 +88,11 @@ def land_archives(
         import pandas as pd
         import pyarrow.fs as pafs
 
-        if root.startswith("file:") or "://" not in root:
-            local = root[len("file://"):] if root.startswith("file://") else root.removeprefix("file:")
-            fs, base = pafs.LocalFileSystem(), os.path.abspath(local)
+        if root.startswith("file:"):
+            fs, base = pafs.LocalFileSystem(), os.path.abspath(root.removeprefix("file:"))
         else:
-            fs, base = pafs.FileSystem.from_uri(root)
+            # PyArrow knows Hadoop's s3a scheme as s3.
+            fs, base = pafs.FileSystem.from_uri(root.replace("s3a://", "s3://", 1))
         for pdf in batches:
             statuses = []
             for url, rel in zip(pdf["url"], pdf["rel_path"]):
@@ -92,17 +106,22 @@ def land_archives(
                 folder, name = final.rsplit("/", 1)
                 fs.create_dir(folder, recursive=True)
                 tmp = f"{folder}/.{name}.{uuid.uuid4().hex}.tmp"
+                expected, written = announced_size(body), 0
                 try:
                     with fs.open_output_stream(tmp) as out:
-                        while True:
-                            chunk = body.read(CHUNK)
-                            if not chunk:
-                                break
+                        while chunk := body.read(CHUNK):
                             out.write(chunk)
+                            written += len(chunk)
+                    if expected not in (None, written):
+                        raise RuntimeError(f"{url} ended after {written} of {expected} bytes")
+                    fs.move(tmp, final)
+                except BaseException:
+                    if fs.get_file_info(tmp).type != pafs.FileType.NotFound:
+                        fs.delete_file(tmp)
+                    raise
                 finally:
                     if hasattr(body, "close"):
                         body.close()
-                fs.move(tmp, final)
                 statuses.append("uploaded")
             yield pd.DataFrame({
                 "date": pdf["date"], "hour": pdf["hour"], "rel_path": pdf["rel_path"], "status": statuses,

@@ -125,17 +125,12 @@ def test_incremental_load_runs_continuously_and_stops(spark, tmp_path):
     assert ids == ["1", "2", "3", "7"]
 
 
-def test_stage_lake_events_with_slack_days(spark, small_lake):
+def test_stage_lake_events_finds_late_events(spark, small_lake):
     from hourlake.plans.daily import stage_lake_events
 
-    run = dt.datetime(2026, 2, 1)
-    whole = sorted(r.id for r in stage_lake_events(spark, small_lake, "2026-01-01", "2026-01-01", run).collect())
-    one_day = stage_lake_events(spark, small_lake, "2026-01-01", "2026-01-01", run, slack_days=1)
-    none = stage_lake_events(spark, small_lake, "2026-01-01", "2026-01-01", run, slack_days=0)
+    staged = stage_lake_events(spark, small_lake, "2026-01-01", "2026-01-01", dt.datetime(2026, 2, 1))
     # Id 7 happened on January 1 but sits in a January 2 file.
-    assert whole == sorted(r.id for r in one_day.collect()) == ["1", "2", "3", "3", "4", "7"]
-    assert sorted(r.id for r in none.collect()) == ["1", "2", "3", "3", "4"]
-    assert "PartitionFilters: [isnotnull(year" in none._jdf.queryExecution().executedPlan().toString()
+    assert sorted(r.id for r in staged.collect()) == ["1", "2", "3", "3", "4", "7"]
 
 
 def test_incremental_load_over_several_micro_batches(spark, tmp_path):

@@ -1,6 +1,8 @@
 import gzip
 import os
 
+import pytest
+
 from hourlake.session import local_path, new_work_dir
 from hourlake.sources.landing import land_archives
 
@@ -23,3 +25,22 @@ def test_land_with_file_urls(spark):
             open(os.path.join(local_path(lake), "year=2026/month=01/day=02/1.json.gz"), "rb") as b:
         assert a.read() == b.read()
     assert os.path.getsize(os.path.join(local_path(lake), "year=2026/month=01/day=02/2.json.gz")) == 0
+
+
+class Response:
+    """An answer made up for this test that announces more than it sends."""
+
+    headers = {"Content-Length": "100000"}
+
+    def __init__(self):
+        self.parts = [b"0123456789", b""]
+
+    def read(self, size):
+        return self.parts.pop(0)
+
+
+def test_a_truncated_download_fails_and_leaves_nothing(spark):
+    lake = new_work_dir(spark, "lake")
+    with pytest.raises(Exception, match="ended after 10 of 100000 bytes"):
+        land_archives(spark, "2026-01-02", "2026-01-02", "http://host.example", lake, lambda url: (200, Response()))
+    assert not [name for _, _, names in os.walk(local_path(lake)) for name in names]
