@@ -11,8 +11,8 @@ ISO_EVENT_TIME = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:
 
 
 def is_iso_event_time(text: Column) -> Column:
-    """True when the text has the archive's ISO-8601 form."""
-    return text.rlike(ISO_EVENT_TIME)
+    """True when the text has the archive's ISO-8601 form and names a real time."""
+    return text.rlike(ISO_EVENT_TIME) & F.try_to_timestamp(text).isNotNull()
 
 
 def parse_event_time(text: Column) -> Column:

@@ -78,30 +78,6 @@ def _remove_own_folder(spark: SparkSession, path: str) -> None:
     p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
 
 
-# Table formats whose catalogs execute MERGE INTO themselves.
-MERGE_PROVIDERS = ("delta", "iceberg")
-
-
-def table_provider(spark: SparkSession, name: str) -> str:
-    """The table's data source provider, lower case ('parquet', 'delta', ...)."""
-    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect()
-    for r in rows:
-        if r[0] == "Provider":
-            return (r[1] or "").strip().lower()
-    return ""
-
-
-def merge_with_catalog(batch: DataFrame, name: str) -> None:
-    """Upsert through the catalog's own MERGE (row-level formats only)."""
-    src = batch.alias("src")
-    (
-        src.mergeInto(name, F.expr(f"{name}.id = src.id"))
-        .whenMatched().updateAll()
-        .whenNotMatched().insertAll()
-        .merge()
-    )
-
-
 def upsert_events(
     spark: SparkSession,
     batch: DataFrame,
@@ -111,26 +87,18 @@ def upsert_events(
     """Persist a batch into the table by id, without duplicating ids.
 
     Steps: reject null ids; keep the last copy of each id (by `order_by`,
-    the read position, when given); find the affected dates (the batch's and
+    the read position, or else by the values themselves); find the affected dates (the batch's and
     those of stored rows with a batch id); rewrite only those partitions as
     the keyed merge of stored rows and batch; drop affected partitions left
     empty.  Replaying the same batch leaves the same rows.
 
-    On a Parquet table the run is not atomic across partitions and assumes
-    a single writer.  On a table format with row-level MERGE (Delta,
-    Iceberg) the deduplicated batch is merged by the catalog instead, in
-    one transaction.  Returns counts for the run's log.
+    The run is not atomic across partitions and assumes a single writer.
+    Rows are dealt out by date before each write, so a date gets few files
+    however many tasks wrote them.  Returns counts for the run's log.
     """
     checked = reject_null_ids(batch)
-    if order_by:
-        checked = keep_last(checked, ["id"], order_by)
+    checked = keep_last(checked, ["id"], order_by or EVENT_COLUMNS)
     staged, staged_path = _materialize(spark, checked.select(*EVENT_COLUMNS), "upsert-batch")
-    if table_provider(spark, name) in MERGE_PROVIDERS:
-        merge_with_catalog(staged, name)
-        batch_rows = staged.count()
-        _remove_own_folder(spark, staged_path)
-        return {"batch_rows": batch_rows, "affected_partitions": None, "dropped_partitions": None}
-
     table = read_events_table(spark, name)
     # One small aggregate gives the batch's rows per date and the dates of
     # stored copies of its ids (those count 0): the affected dates.
@@ -148,13 +116,13 @@ def upsert_events(
         in_affected = in_affected | F.col("date").isNull()
     merged = merge_by_key(table.where(in_affected), staged, ["id"])
     rewritten_path = new_work_dir(spark, "upsert-partitions")
-    merged.write.mode("overwrite").partitionBy("date").parquet(rewritten_path)
+    merged.hint("rebalance", "date").write.mode("overwrite").partitionBy("date").parquet(rewritten_path)
     rewritten = spark.read.schema(EVENTS).parquet(rewritten_path)
 
     previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     try:
-        rewritten.select(*TABLE_COLUMNS).write.insertInto(name, overwrite=True)
+        rewritten.select(*TABLE_COLUMNS).hint("rebalance", "date").write.insertInto(name, overwrite=True)
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
 

@@ -111,10 +111,6 @@ def test_export_matches_sql(spark, tables):
     assert_same(table_jobs.export_events_by_date(spark, tables), table_jobs.EXPORT_EVENTS_BY_DATE_SQL, tables)
 
 
-def test_parquet_table_uses_partition_rewrite(spark, table):
-    assert events_table.table_provider(spark, table) == "parquet"
-
-
 def test_upsert_can_empty_the_null_date_partition(spark):
     spark.sql(f"CREATE DATABASE IF NOT EXISTS hl_test LOCATION '{shared_root(spark)}/test-warehouse'")
     name = f"hl_test.events_{uuid.uuid4().hex[:8]}"
