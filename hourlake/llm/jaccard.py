@@ -25,7 +25,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from hourlake.llm.scratch import stored
 from hourlake.llm.text import SpanHasher, mix, pieces, signed, word_hashes
@@ -111,6 +111,30 @@ def _describe(width: int, percent: int, frequent: np.ndarray, ranks: np.ndarray)
     return run
 
 
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Index blocks of the sets in a batch: one row per unit and prefix shingle.
+
+    ``rest`` bounds what a set holds from that shingle's position on.
+    """
+    for batch in batches:
+        prefixes = batch.column("prefix")
+        shingle = prefixes.flatten().to_numpy()
+        if not len(shingle):
+            continue
+        lengths = prefixes.value_lengths().to_numpy()
+        owner = np.repeat(np.arange(len(lengths)), lengths)
+        position = np.arange(len(owner)) - (np.cumsum(lengths) - lengths)[owner]
+        unit, size = batch.column("unit").to_numpy()[owner], batch.column("size").to_numpy()[owner]
+        order = np.lexsort((shingle, unit))
+        shingle, unit, size, rest = shingle[order], unit[order], size[order], (size - position)[order]
+        starts = np.flatnonzero(np.append(True, (np.diff(shingle) != 0) | (np.diff(unit) != 0)))
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(shingle[starts]), pa.array(unit[starts]), pa.array(np.minimum.reduceat(size, starts)),
+             pa.array(np.maximum.reduceat(size, starts)), pa.array(np.maximum.reduceat(rest, starts))],
+            ["shingle", "unit", "least", "most", "rest"],
+        )
+
+
 def joining_links(sets: list[np.ndarray], left: int, percent: int) -> list[tuple[int, int]]:
     """Pairs of similar sets that join all groups of linked sets, without spare ones.
 
@@ -210,28 +234,13 @@ def _dealt(members: DataFrame, weight: Column, limit: int) -> DataFrame:
     return members.join(parts, "group").withColumn("part", part).withColumn("tasks", tasks).drop("part", "parts")
 
 
-def _sets(width: int):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in pieces(batches, "text", 1 << 20):
-            out: list[tuple] = []
-            columns = (batch.column(c).to_pylist() for c in ("digest", "text", "tasks"))
-            for digest, text, tasks in zip(*columns):
-                members = shingles(text, width).tobytes()
-                out += [(t["shard"], t["pair"], t["side"], digest, members) for t in tasks]
-            names = ["shard", "pair", "side", "digest", "members"]
-            kinds = [pa.int64(), pa.int64(), pa.int32(), pa.binary(), pa.binary()]
-            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*out), kinds)], names)
-
-    return run
-
-
-def _compare(percent: int):
+def _compare(width: int, percent: int):
     def run(shard: pa.Table) -> pa.Table:
         shard = shard.sort_by(_ORDER)
-        digests, members = shard.column("digest").to_pylist(), shard.column("members").to_pylist()
+        digests, texts = shard.column("digest").to_pylist(), shard.column("text")
         found = []
         for start, end, left in _cuts(shard):
-            sets = [np.frombuffer(m, np.uint64) for m in members[start:end]]
+            sets = [shingles(text.as_py(), width) for text in texts[start:end]]
             found += [(digests[start + i], digests[start + j]) for i, j in joining_links(sets, left, percent)]
         return _link_table(found)
 
@@ -265,27 +274,31 @@ def similar_groups(
     described = stored(texts.mapInArrow(_describe(width, percent, frequent[order], order + 1), schema), "shingles")
 
     # One of all documents with equal sets stands for them.
-    distinct = (
-        described.where("digest is not null")
-        .groupBy("digest")
-        .agg(F.min_by(F.struct("row", "size", "sketch", "unit", "prefix"), "row").alias("one"))
-        .select("digest", "one.*")
-    )
+    filled = described.where("digest is not null")
+    distinct = filled.groupBy("digest").agg(F.min_by(F.struct("row", "size", "sketch", "unit"), "row").alias("one"))
+    distinct = stored(distinct.select("digest", "one.*"), "distinct")
     parts = distinct.groupBy("unit").agg(F.ceil(F.count("*") / UNIT_SIZE).alias("parts"))
-    part = F.pmod(F.xxhash64("digest"), F.col("parts"))
-    units = stored(
-        distinct.join(parts, "unit").withColumn("unit", F.xxhash64("unit", part)).drop("parts"), "units"
-    )
-
-    # Index blocks: what a shingle's first common position in two sets leaves to share.
-    left_over = (F.col("size") - F.col("position")).alias("rest")
-    postings = units.select("unit", "size", F.posexplode("prefix").alias("position", "shingle"))
-    blocks = postings.select("unit", "shingle", "size", left_over).groupBy("shingle", "unit").agg(
-        F.min("size").alias("least"), F.max("size").alias("most"), F.max("rest").alias("rest")
-    )
-    shared = stored(
-        blocks.join(blocks.groupBy("shingle").count().where("count > 1").select("shingle"), "shingle"), "index"
+    large = stored(parts.where("parts > 1"), "large-units")
+
+    def split_units(frame: DataFrame) -> DataFrame:
+        part = F.pmod(F.xxhash64("digest"), F.coalesce("parts", F.lit(1)))
+        return frame.join(large, "unit", "left").withColumn("unit", F.xxhash64("unit", part)).drop("parts")
+
+    units = split_units(distinct)
+
+    # Blocks are combined in each batch first, so that a shingle of very many copies
+    # arrives as few rows and one shuffle serves both to merge blocks and to find the
+    # shingles of several units.
+    postings = split_units(filled.select("unit", "digest", "size", "prefix")).select("unit", "size", "prefix")
+    blocks = (
+        postings.mapInArrow(_blocks, "shingle long, unit long, least long, most long, rest long")
+        .repartition("shingle")
+        .groupBy("shingle", "unit")
+        .agg(F.min("least").alias("least"), F.max("most").alias("most"), F.max("rest").alias("rest"))
     )
+    listed = Window.partitionBy("shingle").orderBy("unit")
+    neighbour = F.coalesce(F.lag("unit").over(listed), F.lead("unit").over(listed))
+    shared = stored(blocks.withColumn("neighbour", neighbour).where("neighbour is not null").drop("neighbour"), "index")
     a, b = shared.alias("a"), shared.alias("b")
     sizes_fit = (100 * F.col("a.most") >= percent * F.col("b.least")) & (
         100 * F.col("b.most") >= percent * F.col("a.least")
@@ -319,9 +332,9 @@ def similar_groups(
 
     close = stored(units.select("digest", "row", "size").join(_connected(alike), "digest"), "clusters")
     wanted = _dealt(close, F.col("size"), SHINGLES_PER_SHARD).select("row", "digest", "tasks")
-    one_each = texts.join(wanted, "row").dropDuplicates(["row"])
-    sets = one_each.mapInArrow(_sets(width), "shard long, pair long, side int, digest binary, members binary")
-    groups = _connected(sets.groupBy("shard").applyInArrow(_compare(percent), links))
+    # Texts travel, not their sets: they are smaller.
+    met = texts.join(wanted, "row").dropDuplicates(["row"]).select("digest", "text", F.inline("tasks"))
+    groups = _connected(met.groupBy("shard").applyInArrow(_compare(width, percent), links))
 
     grouped = described.select("row", "doc_id", "size", "digest").join(groups, "digest", "left")
     grouped = grouped.withColumn("group", F.coalesce("group", "digest"))
