@@ -135,6 +135,12 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
+def _overlap(one: np.ndarray, other: np.ndarray) -> int:
+    """How many hashes two sorted sets share."""
+    at = np.minimum(np.searchsorted(one, other), len(one) - 1)
+    return int(np.count_nonzero(one[at] == other))
+
+
 def joining_links(sets: list[np.ndarray], left: int, percent: int) -> list[tuple[int, int]]:
     """Pairs of similar sets that join all groups of linked sets, without spare ones.
 
@@ -143,24 +149,16 @@ def joining_links(sets: list[np.ndarray], left: int, percent: int) -> list[tuple
     """
     count = len(sets)
     sizes = np.fromiter(map(len, sets), np.int64, count)
-    _, tokens = np.unique(np.concatenate(sets), return_inverse=True)
-    ends = np.cumsum(sizes)
-    starts = ends - sizes
     sketches = np.frombuffer(b"".join(map(sketch, sets)), np.uint64).reshape(count, -1)
-    group, present = np.arange(count), np.zeros(tokens.max() + 1, bool)
+    group = np.arange(count)
     links = []
     for i in range(left or count):
         others = np.arange(left or i + 1, count)
-        others = others[group[others] != group[i]]
-        others = _possible(i, others, sizes, sketches, percent)
-        if not len(others):
-            continue
-        own = tokens[starts[i] : ends[i]]
-        present[own] = True
-        shared = np.fromiter((present[tokens[starts[j] : ends[j]]].sum() for j in others), np.int64, len(others))
-        present[own] = False
-        for j in others[100 * shared >= percent * (sizes[others] + sizes[i] - shared)]:
-            if group[j] != group[i]:
+        for j in _possible(i, others[group[others] != group[i]], sizes, sketches, percent):
+            if group[j] == group[i]:
+                continue
+            shared = _overlap(sets[i], sets[j])
+            if 100 * shared >= percent * (sizes[i] + sizes[j] - shared):
                 links.append((i, int(j)))
                 group[group == group[j]] = group[i]
     return links
