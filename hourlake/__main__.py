@@ -1,6 +1,9 @@
 """Command line: run the scheduled jobs with spark-submit or python -m hourlake.
 
     python -m hourlake run-daily --base-url URL --lake PATH --table NAME --start 2026-01-01 --end 2026-01-31
+    python -m hourlake land --base-url URL --lake PATH --start 2026-01-01 --end 2026-01-31
+    python -m hourlake stage --lake PATH --table NAME --start 2026-01-01 --end 2026-01-31
+    python -m hourlake publish --table NAME
     python -m hourlake incremental-load --lake PATH --table NAME --checkpoint PATH [--every "10 minutes"]
     python -m hourlake report engagement_report --tables PATH [--out PATH]
 
@@ -25,12 +28,16 @@ def _parser() -> argparse.ArgumentParser:
     p = argparse.ArgumentParser(prog="hourlake", description=__doc__.split("\n")[0])
     sub = p.add_subparsers(dest="command", required=True)
 
-    daily = sub.add_parser("run-daily", help="land, stage, upsert and publish views for a date range")
-    daily.add_argument("--base-url", required=True)
-    daily.add_argument("--lake", required=True)
-    daily.add_argument("--table", required=True)
-    daily.add_argument("--start", required=True)
-    daily.add_argument("--end", required=True)
+    steps = {
+        "run-daily": ("land, stage, upsert and publish views for a date range", "base-url lake table start end"),
+        "land": ("copy missing archives of a date range into the lake", "base-url lake start end"),
+        "stage": ("merge the lake's events of a date range into the table", "lake table start end"),
+        "publish": ("publish the report views over the table", "table"),
+    }
+    for name, (text, options) in steps.items():
+        step = sub.add_parser(name, help=text)
+        for option in options.split():
+            step.add_argument(f"--{option}", required=True)
 
     inc = sub.add_parser("incremental-load", help="merge lake files not seen before into the table")
     inc.add_argument("--lake", required=True)
@@ -57,6 +64,19 @@ def main(argv: list[str] | None = None) -> int:
 
         log = run_daily(spark, args.base_url, args.lake, args.table, args.start, args.end)
         print(json.dumps(log, default=str))
+    elif args.command == "land":
+        from hourlake.sources.landing import land_archives
+
+        statuses = land_archives(spark, args.start, args.end, args.base_url, args.lake)
+        print(json.dumps({r.status: r["count"] for r in statuses.groupBy("status").count().collect()}))
+    elif args.command == "stage":
+        from hourlake.plans.daily import load_range
+
+        print(json.dumps(load_range(spark, args.lake, args.table, args.start, args.end), default=str))
+    elif args.command == "publish":
+        from hourlake.plans.table_jobs import register_report_views
+
+        print(json.dumps(register_report_views(spark, args.table)))
     elif args.command == "incremental-load":
         from hourlake.streaming.feeds import lake_line_stream
         from hourlake.streaming.jobs import incremental_load

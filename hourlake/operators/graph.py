@@ -48,43 +48,42 @@ def bipartite_components(edges: DataFrame, repos: DataFrame) -> DataFrame:
     return labels.select("repo_id", F.col("label").alias("component_id"))
 
 
+def _inflow(edges: DataFrame, scores: DataFrame, source: str, target: str) -> DataFrame:
+    """Per target node: its number of edges and the score its neighbours pass on."""
+    share = scores.select(source, (F.col("score") / F.col("deg")).alias("share"))
+    return edges.join(share, source).groupBy(target).agg(
+        F.count(F.lit(1)).alias("deg"), F.sum("share").alias("inflow"))
+
+
 def bipartite_pagerank(
     edges: DataFrame, damping: float = 0.85, tol: float = 1e-12, max_rounds: int = 1000,
 ) -> DataFrame:
     """PageRank over an undirected bipartite graph given as (actor_id, repo_id) pairs.
 
-    Nodes are keyed by (kind, id) so actor and repository ids never clash.
-    Every node has an edge, so no rank is lost and scores keep summing to 1.
-    Iteration starts from uniform scores and continues until the total
-    absolute change is below `tol`, i.e. to the fixed point; it is an error if
-    `max_rounds` do not get there.  Each round's scores are checkpointed to the
-    shared folder: a round reads the previous scores twice, so without the
-    cut the plan would double in size every round.  Returns (kind, id, score).
+    Every node has an edge, so no rank is lost and scores sum to 1.  A round
+    updates all actors from the repositories, then all repositories from the
+    new actor scores, which takes half the rounds of updating both from old
+    scores.  Rounds start from uniform scores and continue until the total
+    absolute change of the repositories is below `tol`, i.e. to the fixed
+    point; it is an error if `max_rounds` do not get there.  Only repository
+    scores are kept between rounds, checkpointed to the shared folder so that
+    the plan does not grow.  Returns (kind, id, score), where kind is 'a' for
+    actors and 'r' for repositories.
     """
-    pairs = edges.select("actor_id", "repo_id").distinct()
-    arcs = pairs.select(F.lit("a").alias("src_kind"), F.col("actor_id").alias("src"),
-                        F.lit("r").alias("dst_kind"), F.col("repo_id").alias("dst")).unionByName(
-        pairs.select(F.lit("r").alias("src_kind"), F.col("repo_id").alias("src"),
-                     F.lit("a").alias("dst_kind"), F.col("actor_id").alias("dst")))
-    arcs = _checkpointed(arcs)
-    degree = _checkpointed(arcs.groupBy("src_kind", "src").agg(F.count(F.lit(1)).alias("deg")))
-    n = degree.count()
-    ranks = degree.select(F.col("src_kind").alias("kind"), F.col("src").alias("id"), "deg",
-                          F.lit(1.0 / n).alias("score"))
-    for _ in range(max_rounds):
-        share = ranks.select(F.col("kind").alias("src_kind"), F.col("id").alias("src"),
-                             (F.col("score") / F.col("deg")).alias("share"))
-        incoming = arcs.join(share, ["src_kind", "src"]).groupBy(
-            F.col("dst_kind").alias("kind"), F.col("dst").alias("id")).agg(F.sum("share").alias("inflow"))
-        new = ranks.join(incoming, ["kind", "id"], "left").select(
-            "kind", "id", "deg",
-            ((1 - damping) / n + damping * F.coalesce(F.col("inflow"), F.lit(0.0))).alias("score"),
-            F.col("score").alias("prev"))
-        new = _checkpointed(new)
-        delta = new.select(F.sum(F.abs(F.col("score") - F.col("prev")))).first()[0]
-        ranks = new.drop("prev")
-        if delta is None or delta < tol:
+    pairs = _checkpointed(edges.select("actor_id", "repo_id").distinct())
+    repos = pairs.groupBy("repo_id").agg(F.count(F.lit(1)).alias("deg"))
+    n = repos.count() + pairs.select("actor_id").distinct().count()
+    score = (F.lit(1 - damping) / n + damping * F.col("inflow")).alias("score")
+    repos = repos.withColumn("score", F.lit(1.0) / n)
+    for _ in range(max_rounds if n else 0):
+        actors = _inflow(pairs, repos, "repo_id", "actor_id").select("actor_id", "deg", score)
+        new = _inflow(pairs, actors, "actor_id", "repo_id").select("repo_id", "deg", score)
+        before = repos.select("repo_id", F.col("score").alias("before"))
+        repos = _checkpointed(new.join(before, "repo_id"))
+        if repos.agg(F.sum(F.abs(F.col("score") - F.col("before")))).first()[0] < tol:
             break
     else:
-        raise RuntimeError(f"PageRank did not converge to {tol} in {max_rounds} rounds")
-    return ranks.select("kind", "id", "score")
+        if n:
+            raise RuntimeError(f"PageRank did not converge to {tol} in {max_rounds} rounds")
+    actors = _inflow(pairs, repos, "repo_id", "actor_id").select(F.lit("a").alias("kind"), F.col("actor_id").alias("id"), score)
+    return actors.unionByName(repos.select(F.lit("r").alias("kind"), F.col("repo_id").alias("id"), "score"))

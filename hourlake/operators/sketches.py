@@ -10,24 +10,20 @@ below ``(phi - 1/(k+1)) * N``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-SUMMARY_SCHEMA = "value string, count long, rows long"
+SUMMARY_SCHEMA = "value string, count long"
 
 
 def misra_gries(df: DataFrame, column: str, k: int) -> DataFrame:
-    """Per-partition summaries of `column`: (value, count) rows plus one
-    row with a null value carrying the partition's row count in ``rows``.
-    Null values are counted in ``rows`` but never as a candidate."""
+    """Per-partition summaries of `column` as (value, count) rows, without nulls."""
 
     def summarize(batches):
         import pandas as pd
 
         counters: dict = {}
-        rows = 0
         for pdf in batches:
-            rows += len(pdf)
             for value, n in pdf[column].dropna().value_counts().items():
                 counters[value] = counters.get(value, 0) + int(n)
             if len(counters) > k:
@@ -35,8 +31,7 @@ def misra_gries(df: DataFrame, column: str, k: int) -> DataFrame:
                 # drop the ones that reach zero: the batched Misra-Gries step.
                 cut = sorted(counters.values(), reverse=True)[k]
                 counters = {v: c - cut for v, c in counters.items() if c > cut}
-        out = pd.DataFrame({"value": list(counters.keys()), "count": list(counters.values()), "rows": 0})
-        yield pd.concat([out, pd.DataFrame({"value": [None], "count": [0], "rows": [rows]})], ignore_index=True)
+        yield pd.DataFrame({"value": list(counters.keys()), "count": list(counters.values())})
 
     return df.select(F.col(column).cast("string").alias(column)).mapInPandas(summarize, SUMMARY_SCHEMA)
 
@@ -47,11 +42,8 @@ def heavy_hitters(df: DataFrame, column: str, phi: float = 0.01, k: int = 1000)
     Reports values whose estimate reaches ``phi * N - N/(k+1)``: none
     above the share is missed, and each estimate is within N/(k+1).
     """
-    summaries = misra_gries(df, column, k)
-    merged = summaries.groupBy("value").agg(F.sum("count").alias("est"), F.sum("rows").alias("rows"))
-    # The merged table holds at most k rows per input partition.
-    total = F.sum("rows").over(Window.partitionBy())
-    bound = merged.withColumn("n", total)
-    return bound.where(F.col("value").isNotNull() & (F.col("est") >= F.col("n") * phi - F.col("n") / (k + 1))).select(
-        F.col("value").alias(column), F.col("est").cast("long").alias("est_events")
-    )
+    merged = misra_gries(df, column, k).groupBy(F.col("value").alias(column)).agg(F.sum("count").alias("est_events"))
+    # N counts null values too.  It comes from a scan of its own that reads no
+    # values, so the counters never meet in one task.
+    rows = df.agg(F.count(F.lit(1))).scalar()
+    return merged.where(F.col("est_events") >= rows * (phi - 1 / (k + 1)))

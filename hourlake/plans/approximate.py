@@ -10,16 +10,17 @@ from hourlake.session import use_utc
 from hourlake.sources.tables import read_table
 
 
-def approx_distinct_actors_per_repo(spark: SparkSession, tables: str, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct actors per repository name (HyperLogLog++ sketches).
+def approx_distinct_actors_per_repo(spark: SparkSession, tables: str, precision: int = 14) -> DataFrame:
+    """Estimated distinct actors per repository name (HyperLogLog sketches).
 
     Sketches merge map-side, so a repository with a tenth of all events
-    costs one small sketch per partition in the shuffle.
+    costs one sketch per partition in the shuffle.  A sketch of few actors is
+    a short list; it grows to 2**precision counters (an error under 1%).
     """
     use_utc(spark)
     raw = read_table(spark, tables, "raw_events")
     return raw.groupBy(F.col("repo.name").alias("repo_name")).agg(
-        F.approx_count_distinct(F.col("actor.id"), rsd).cast("long").alias("approx_actors")
+        F.hll_sketch_estimate(F.hll_sketch_agg(F.col("actor.id"), precision)).alias("approx_actors")
     )
 
 

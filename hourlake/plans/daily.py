@@ -1,8 +1,8 @@
 """The scheduled run: land, stage, upsert and publish, for a date range.
 
 Each step is also a function of its own: ``land_archives`` (landing),
-``stage_lake_events`` (staging by event date over the whole lake),
-``events_table.upsert_events`` (the keyed upsert) and
+``load_range`` (staging by event date over the whole lake and the keyed
+upsert) and
 ``table_jobs.register_report_views`` (publishing).
 """
 
@@ -31,6 +31,13 @@ def stage_lake_events(spark: SparkSession, lake_root: str, start, end, run_ts=No
     return stage_events(lake.read_lake_ordered(spark, lake_root), start, end, run_ts, keep=LAKE_ORDER)
 
 
+def load_range(spark: SparkSession, lake_root: str, table: str, start, end, run_ts=None) -> dict:
+    """Stage the range's events and merge them into the table; returns the upsert counts."""
+    batch = stage_lake_events(spark, lake_root, start, end, run_ts)
+    events_table.ensure_events_table(spark, table)
+    return events_table.upsert_events(spark, batch, table, order_by=LAKE_ORDER)
+
+
 def run_daily(
     spark: SparkSession,
     base_url: str,
@@ -51,8 +58,6 @@ def run_daily(
     use_utc(spark)
     statuses = land_archives(spark, start, end, base_url, lake_root, fetch)
     landed = {r.status: r["count"] for r in statuses.groupBy("status").count().collect()}
-    batch = stage_lake_events(spark, lake_root, start, end, run_ts)
-    events_table.ensure_events_table(spark, table)
-    upserted = events_table.upsert_events(spark, batch, table, order_by=LAKE_ORDER)
+    upserted = load_range(spark, lake_root, table, start, end, run_ts)
     register_report_views(spark, table, engagement_view, hourly_view)
     return {"landing": landed, "upsert": upserted}

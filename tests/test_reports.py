@@ -1,5 +1,7 @@
 import pytest
+from pyspark.sql import functions as F
 
+from hourlake.operators.engagement import cap_engagement, engagement_pct
 from hourlake.plans import reports
 from tests.oracle import assert_same
 
@@ -30,3 +32,15 @@ CASES = [
 @pytest.mark.parametrize("job,sql,ordered", CASES, ids=[c[0].__name__ for c in CASES])
 def test_report_matches_sql(spark, tables, job, sql, ordered):
     assert_same(job(spark, tables), sql, tables, ordered=ordered)
+
+
+@pytest.mark.parametrize("engaged, total, pct, kept", [
+    (0, 2, 0.0, True), (1, 32, 3.13, True), (23, 4000, 0.58, True),
+    (9499, 10000, 94.99, True), (18999, 20000, 95.0, False), (19, 20, 95.0, False),
+])
+def test_share_rounds_half_up_before_the_cap(spark, engaged, total, pct, kept):
+    kind = F.when(F.col("id") < engaged, "IssuesEvent").otherwise("PushEvent")
+    events = spark.range(total).select(F.lit("a/x").alias("repo_name"), kind.alias("type"))
+    stats = engagement_pct(events)
+    assert [r.engagement_pct for r in stats.collect()] == [pct]
+    assert cap_engagement(stats).count() == kept
