@@ -342,12 +342,14 @@ def similar_groups(
     )
 
 
-def keep_one_per_group(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+def keep_one_per_group(
+    docs: DataFrame, percent: int = 80, width: int = 5, id_column: str = "doc_id", text_column: str = "text"
+) -> DataFrame:
     """The documents with only the smallest id of each similar group; all columns stay.
 
     Rows without an id or words stay; of rows repeated in full, one stays.
     """
-    groups = similar_groups(docs, id_column=id_column, text_column=text_column)
+    groups = similar_groups(docs, percent, width, id_column, text_column)
     dropped = groups.where("n_shingles > 0 and doc_id <> component_id").select(F.col("row").alias("_row")).distinct()
     keyed = docs.withColumn("_row", F.xxhash64(id_column, text_column))
     kept = keyed.join(dropped, "_row", "left_anti")
@@ -357,4 +359,4 @@ def keep_one_per_group(docs: DataFrame, id_column: str = "doc_id", text_column:
 
 def near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The near-duplicate group of every document."""
-    return similar_groups(spark.read.parquet(f"{sf_dir}/documents.parquet")).drop("row")
+    return similar_groups(spark.read.parquet(f"{sf_dir}/documents.parquet"), percent=85, width=4).drop("row")

@@ -59,6 +59,14 @@ def test_one_of_each_group_stays(spark):
     assert keep_one_per_group(docs).columns == docs.columns
 
 
+def test_copies_with_a_fifth_added_go(spark):
+    base = [f"w{i}" for i in range(104)]
+    texts = [base, base + [f"new{i}" for i in range(20)], base + [f"more{i}" for i in range(30)]]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    assert sorted(r.doc_id for r in keep_one_per_group(docs).collect()) == [0, 2]
+    assert keep_one_per_group(docs, percent=85, width=4).count() == 3
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert similar_groups(docs).count() == 0
