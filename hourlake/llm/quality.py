@@ -1,11 +1,12 @@
 """Reject low-quality documents at cutoffs with a guaranteed rate of false rejection.
 
 Simple measures of a text (symbols, capitals, repetition) each give a rule "reject
-at or above a cutoff".  Labelled documents decide the cutoffs: per stratum, a
-rule's cutoff moves from strict evidence to weaker for as long as an exact binomial
-test proves that it rejects at most a set share of good documents.  Testing in that
-fixed order needs no correction along the way; the error level is divided among
-rules and strata (Bonferroni), so all guarantees hold together.
+at or above a cutoff".  Per stratum, bad documents against those without a label show
+how strong each cutoff's evidence is, which puts the cutoffs of all rules in one order.
+Good documents then test that order from strict evidence to weaker, for as long as an
+exact binomial test proves that the rules together reject at most a set share of them.
+They had no say in the order, so testing along it needs no correction; the error level
+is divided among strata (Bonferroni), so all guarantees hold together.
 """
 
 from __future__ import annotations
@@ -30,6 +31,9 @@ REPEAT_WINDOW = 8
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 #: Measures from 0 to 1000, higher meaning worse.
 RULES = ["symbols", "capitals", "marks", "repeats", "long_words"]
+#: One in so many good documents helps to order the evidence instead of testing it, for
+#: corpora in which every document has a label.
+ORDERING = 10
 
 
 def repeated_words(tokens: list[bytes]) -> int:
@@ -115,27 +119,55 @@ def choose_cutoff(histogram: pd.DataFrame, rate: float, level: float) -> int | N
     return cutoff
 
 
-def cutoffs(labelled: DataFrame, rate: float, level: float) -> DataFrame:
-    """One row per stratum: a map from rule to cutoff, without rules that prove nothing.
+def rank_evidence(histogram: pd.DataFrame) -> np.ndarray:
+    """For each rule and value from 0 to 1000, the rank of its evidence; 0 is none.
 
-    ``labelled`` has ``stratum``, ``good`` (boolean) and the rule measures.
+    ``histogram`` has ``rule``, ``value`` and counts of ``bad`` and ``other`` documents.
+    Evidence is how much more often bad documents reach a value than others do, with
+    tails of a few documents drawn towards no difference.  Ranks never fall as values
+    rise, and compare across rules.
     """
-    values = labelled.select(
-        "stratum", "good", F.posexplode(F.array(*RULES)).alias("rule", "value")
-    )
+    counts = np.zeros((2, len(RULES), 1001))
+    counts[:, histogram["rule"], histogram["value"]] = histogram[["bad", "other"]].to_numpy().T
+    reached = counts[:, :, ::-1].cumsum(axis=2)[:, :, ::-1]
+    totals = np.maximum(1, reached[:, :1, :1])
+    bad, other = reached / totals + 3 / totals.min()
+    evidence = np.where((counts[0] > 0) & (bad > other), bad / other, 0)
+    evidence = np.maximum.accumulate(evidence, axis=1)
+    return np.searchsorted(np.unique(np.append(0, evidence)), evidence)
+
+
+def cutoffs(sample: DataFrame, rate: float, level: float) -> DataFrame:
+    """One row per stratum with proven rules: an array of each rule's cutoff.
+
+    ``sample`` has ``stratum``, the rule measures and ``good``, which is null for
+    documents that only serve to order the evidence.  A rule that is not used has a
+    cutoff above all values.
+    """
+    values = sample.select("stratum", "good", F.posexplode(F.array(*RULES)).alias("rule", "value"))
     histogram = values.groupBy("stratum", "rule", "value").agg(
-        F.count_if("good").alias("good"), F.count_if(~F.col("good")).alias("bad")
+        F.count_if(~F.col("good")).alias("bad"), F.count_if(F.col("good").isNull()).alias("other")
     )
+
+    def rank(group: pd.DataFrame) -> pd.DataFrame:
+        return pd.DataFrame({"stratum": group["stratum"].iloc[:1], "ranks": [rank_evidence(group).tolist()]})
+
+    ranked = stored(histogram.groupBy("stratum").applyInPandas(rank, "stratum string, ranks array<array<int>>"), "ranks")
+    labelled = sample.where("good is not null")
     strata = max(1, labelled.select("stratum").distinct().count())
-    each_rate, each_level = rate / len(RULES), level / (len(RULES) * strata)
+    strongest = F.greatest(*[F.col("ranks")[i][F.col(rule).cast("int")] for i, rule in enumerate(RULES)])
+    tested = labelled.join(ranked, "stratum").groupBy("stratum", strongest.alias("value")).agg(
+        F.count_if("good").alias("good"), F.count_if(~F.col("good")).alias("bad")
+    )
 
     def choose(group: pd.DataFrame) -> pd.DataFrame:
-        cutoff = choose_cutoff(group, each_rate, each_level)
-        found = [] if cutoff is None else [(group["stratum"].iloc[0], int(group["rule"].iloc[0]), cutoff)]
-        return pd.DataFrame(found, columns=["stratum", "rule", "cutoff"])
+        cutoff = choose_cutoff(group, rate, level / strata)
+        found = [] if cutoff is None else [(group["stratum"].iloc[0], cutoff)]
+        return pd.DataFrame(found, columns=["stratum", "rank"])
 
-    chosen = histogram.groupBy("stratum", "rule").applyInPandas(choose, "stratum string, rule int, cutoff long")
-    return chosen.groupBy("stratum").agg(F.map_from_entries(F.collect_list(F.struct("rule", "cutoff"))).alias("cutoffs"))
+    chosen = tested.groupBy("stratum").applyInPandas(choose, "stratum string, rank int")
+    below = F.transform("ranks", lambda ranks: F.size(F.filter(ranks, lambda r: r < F.col("rank"))))
+    return chosen.join(ranked, "stratum").select("stratum", below.alias("cutoffs"))
 
 
 def judge_quality(
@@ -153,11 +185,12 @@ def judge_quality(
 
     ``labels`` has the id column and ``quality`` (1 good, 0 bad); rows with nulls are
     ignored and an id labelled twice counts as good if any label says so.  With
-    confidence ``1 - level``, the learned rules reject at most ``rate`` of the good
-    documents in every stratum (value of ``stratum_column``, null being one).
+    confidence ``1 - level``, the learned rules together reject at most ``rate`` of the
+    good documents in every stratum (value of ``stratum_column``, null being one).
     Documents with under 20 words or over 30% repeated words fail the base rules
     whatever their labels.  A null text counts as empty; repeated rows are judged
-    alike; strata without labels have the base rules only.
+    alike.  Strata with too few good labels to prove anything (about 240 are needed with
+    four strata and the default rates) have the base rules only.
     """
     renamed = docs.select(
         F.xxhash64(id_column, text_column).alias("row"),
@@ -173,8 +206,10 @@ def judge_quality(
     )
     base_failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
     judged = measured.withColumn("base_failed", base_failed)
-    labelled = judged.where("not base_failed").join(verdicts, "doc_id")
-    chosen = stored(cutoffs(labelled, rate, level), "cutoffs")
+    ordering = F.col("good") & (F.pmod(F.xxhash64("doc_id"), F.lit(ORDERING)) == 0)
+    sample = judged.where("not base_failed").join(verdicts, "doc_id", "left")
+    sample = sample.withColumn("good", F.when(~F.coalesce(ordering, F.lit(False)), F.col("good")))
+    chosen = stored(cutoffs(sample, rate, level), "cutoffs")
     over = [F.coalesce(F.col(rule) >= F.col("cutoffs")[i], F.lit(False)) for i, rule in enumerate(RULES)]
     rejected = F.col("base_failed") | F.greatest(*over)
     return judged.join(chosen, "stratum", "left").select(

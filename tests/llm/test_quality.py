@@ -69,6 +69,20 @@ def test_verdicts(corpus):
     assert good.columns == docs.columns and good.count() == 3201
 
 
+def test_small_strata_get_proven_rules(spark):
+    rng = random.Random(8)
+    word = lambda: "".join(rng.choices("abcdefghij", k=rng.randint(2, 8)))
+    rows, labels = [], []
+    for i in range(2000):
+        bad = i % 8 == 0
+        rows.append((i, " ".join(word() + "$$$" * bad for _ in range(40)), "abcd"[i // 8 % 4]))
+        if i % 8 < 6:
+            labels.append((i, 0 if bad else 1))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    judged = judge_quality(docs, spark.createDataFrame(labels, "doc_id long, quality int"))
+    assert all(r.kept == (r.doc_id % 8 != 0) for r in judged.collect())
+
+
 def test_empty_tables(corpus):
     docs, labels = corpus
     assert judge_quality(docs.limit(0), labels).count() == 0
