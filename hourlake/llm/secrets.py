@@ -30,8 +30,8 @@ _ASSIGN_NAMES = ("password", "passwd", "secret", "token", "apikey", "api_key")
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{12,}")
 _HEX = re.compile(r"[0-9a-f]{32,}")
 _HEX_DIGITS = bytes(120 if chr(b) in "0123456789abcdef" else 32 for b in range(256))
-#: Names that make a nearby value a candidate.
-_SENSITIVE_NAMES = ("auth", "bearer", "credential", "private", "pwd", "passphrase", "signature", "_key", "-key", "key=", "key:")
+#: Names that make a nearby value a candidate; every match of ``_SENSITIVE`` has one.
+_SENSITIVE_NAMES = ("auth", "bearer", "credential", "private", "pwd", "passphrase", "signature", "key")
 _SENSITIVE = re.compile(
     r"""(?:auth|bearer|credential|private|pwd|passphrase|signature|[_-]key|key(?=["']?\x20*[:=]))[A-Za-z0-9_-]*"""
     r"""["']?\x20*[:=]?\x20*["']?([A-Za-z0-9+/_=-]{16,})""",

@@ -62,6 +62,12 @@ def test_novel_values(docs):
     assert kinds[3] == kinds[4] == kinds[5] == kinds[6] == kinds[7] == []
 
 
+@pytest.mark.parametrize("form", ['key = "{}"', '{{"key": "{}"}}', "Key : {}"])
+def test_plain_key_is_a_sensitive_name(spark, form):
+    docs = spark.createDataFrame([(1, "set " + form.format("Zq81LmPx93TbVw07RkYd"))], "doc_id long, text string")
+    assert redact(docs).first().text == "set " + form.format("[secret]")
+
+
 def test_redaction(docs):
     out = redact(docs)
     assert out.columns == docs.columns
