@@ -1,9 +1,9 @@
 """Find benchmark questions in documents, also with other numbers, names and units.
 
-Texts become templates: numbers, names and units turn into typed placeholders.
-Windows of template words that a document shares with a benchmark item are joined by
-hash; where they line up, each original value must stand for one replaced value
-throughout, or the match is chance.
+Windows of words that a document shares with a benchmark item are joined by hash, both
+as they are and as templates, in which numbers, names and units turn into typed
+placeholders.  Where template windows line up, each original value must stand for one
+replaced value throughout, or the match is chance.
 """
 
 from __future__ import annotations
@@ -13,14 +13,17 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from hourlake.llm.scratch import stored
 from hourlake.llm.text import SpanHasher, mix, pieces, signed
 
 WINDOW = 8
-#: Words of a window that must not be placeholders.
+#: Words of a template window that must not be placeholders.
 LITERALS = 5
+#: Items with fewer words only match documents that consist of them: in longer texts, such
+#: words are no sign of the item.
+PHRASE = 3
 #: Windows in line that make a match; items with fewer must match whole.
 WINDOWS = 6
 #: Benchmark windows that one pass over the documents holds in memory (8 bytes each).
@@ -46,8 +49,8 @@ class _Words(dict):
         return code
 
 
-def template(words: list[bytes], known: _Words) -> tuple[np.ndarray, np.ndarray]:
-    """Template codes of the words, and the type of placeholder (0: the word itself).
+def template(words: list[bytes], known: _Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Codes of the words, their template codes and types of placeholder (0: the word itself).
 
     A name is a capitalised word that does not start a sentence; a unit follows a
     number.
@@ -59,11 +62,24 @@ def template(words: list[bytes], known: _Words) -> tuple[np.ndarray, np.ndarray]
     unit = ~number & (kinds & _UNIT > 0) & (before & _NUMBER > 0)
     name = ~number & ~unit & (kinds & _CAPITAL > 0) & (before & _STOP == 0)
     slots = number * 1 + unit * 2 + name * 3
-    return np.where(slots > 0, _PLACEHOLDERS[slots], codes >> np.uint64(4)), slots
+    plain = codes >> np.uint64(4)
+    return plain, np.where(slots > 0, _PLACEHOLDERS[slots], plain), slots
 
 
-def _windows(only: np.ndarray | None):
-    """Windows with enough literal words; of documents, those whose hash is in ``only``."""
+_FOUND = "at int, window long, slots array<string>, exact boolean, size int"
+
+
+def _windows(only: np.ndarray | None, short: list[int]):
+    """Windows as they are (``exact``) and as templates with enough literal words.
+
+    Of items, all windows, or the whole item if it is shorter; of documents, those whose
+    hash is in ``only``, also of the lengths in ``short``.  ``size`` is the text's words.
+    """
+
+    def held(hashes: np.ndarray) -> np.ndarray:
+        if only is None:
+            return np.ones(len(hashes), bool)
+        return only[np.minimum(np.searchsorted(only, hashes), len(only) - 1)] == hashes
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = _Words()
@@ -73,25 +89,30 @@ def _windows(only: np.ndarray | None):
             out: list[tuple] = []
             for key, text in zip(batch.column("key").to_pylist(), batch.column("text").to_pylist()):
                 words = text.split()
-                if len(words) < WINDOW:
-                    continue
-                codes, slots = template(words, known)
-                hashes = mix(SpanHasher(codes).every(WINDOW))
-                if only is not None:
-                    hits = only[np.minimum(np.searchsorted(only, hashes), len(only) - 1)] == hashes
-                    if not hits.any():
-                        continue
-                else:
-                    hits = np.ones(len(hashes), bool)
-                open_slots = np.append(0, np.cumsum(slots > 0))
-                hits &= open_slots[WINDOW:] - open_slots[:-WINDOW] <= WINDOW - LITERALS
-                for at in np.flatnonzero(hits).tolist():
-                    values = [words[at + i].strip(_MARKS).lower() for i in np.flatnonzero(slots[at : at + WINDOW])]
-                    out.append((key, at, int(hashes[at : at + 1].view(np.int64)[0]), [v.decode(errors="replace") for v in values]))
+                size = len(words)
+                plain, codes, slots = template(words, known)
+                spans = SpanHasher(plain)
+                found = []
+                for length in [min(size, WINDOW)] if only is None else [*short, WINDOW]:
+                    if 0 < length <= size and (length >= PHRASE or length == size):
+                        hashes = mix(spans.every(length))
+                        found.append((length, True, hashes, held(hashes)))
+                if size >= WINDOW:
+                    hashes = mix(SpanHasher(codes).every(WINDOW))
+                    hits = held(hashes)
+                    if hits.any():
+                        open_slots = np.append(0, np.cumsum(slots > 0))
+                        filled = open_slots[WINDOW:] - open_slots[:-WINDOW]
+                        found.append((WINDOW, False, hashes, hits & (filled > 0) & (filled <= WINDOW - LITERALS)))
+                for length, exact, hashes, hits in found:
+                    for at in np.flatnonzero(hits).tolist():
+                        values = [words[at + i].strip(_MARKS).lower() for i in np.flatnonzero(slots[at : at + length])]
+                        values = [v.decode(errors="replace") for v in values]
+                        out.append((key, at, int(hashes[at : at + 1].view(np.int64)[0]), values, exact, size))
             if out:
-                kinds = [batch.column("key").type, pa.int32(), pa.int64(), pa.list_(pa.string())]
+                kinds = [batch.column("key").type, pa.int32(), pa.int64(), pa.list_(pa.string()), pa.bool_(), pa.int32()]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(c, k) for c, k in zip(zip(*out), kinds)], ["key", "at", "window", "slots"]
+                    [pa.array(c, k) for c, k in zip(zip(*out), kinds)], ["key", "at", "window", "slots", "exact", "size"]
                 )
 
     return run
@@ -106,11 +127,12 @@ def find_leaks(
 ) -> DataFrame:
     """Documents that hold benchmark items: ``row``, ``item_id`` and ``n_windows``.
 
-    A document holds an item if ``WINDOWS`` template windows (all, for shorter items)
-    match in line and their replaced values agree one to one.  ``row`` is the hash of
-    the document's id and text.  Items under ``WINDOW`` words, null or empty texts
-    and empty tables match nothing.  ``benchmark`` has the item column and the text
-    column; a benchmark of any size is searched, in blocks.
+    A document holds an item if ``WINDOWS`` windows (all, for shorter items) match in
+    line.  Template windows count if each original value has one replacement within
+    their run; windows that match word for word always count.  Items under ``WINDOW``
+    words match word for word as a whole.  ``row`` is the hash of the document's id and
+    text.  Null or empty texts and empty tables match nothing.  ``benchmark`` has the
+    item column and the text column; a benchmark of any size is searched, in blocks.
     """
     texts = docs.where(F.col(text_column).isNotNull()).select(
         F.xxhash64(id_column, text_column).alias("key"), F.col(text_column).cast("binary").alias("text")
@@ -119,7 +141,8 @@ def find_leaks(
         F.col(item_column).alias("key"), F.col(text_column).cast("binary").alias("text")
     )
     kind = benchmark.schema[item_column].dataType.simpleString()
-    asked = stored(items.mapInArrow(_windows(None), f"key {kind}, at int, window long, slots array<string>"), "items")
+    asked = stored(items.mapInArrow(_windows(None, []), f"key {kind}, {_FOUND}"), "items")
+    short = sorted(r["size"] for r in asked.where(F.col("size") < WINDOW).select("size").distinct().collect())
     blocks = asked.select("window").distinct().count() // BLOCK + 1
     found = None
     for block in range(blocks):
@@ -127,27 +150,38 @@ def find_leaks(
         wanted = np.sort(held["window"].to_numpy(np.int64).view(np.uint64))
         # With nothing to look for, one value that stands for no window.
         wanted = wanted if len(wanted) else np.zeros(1, np.uint64)
-        part = texts.mapInArrow(_windows(wanted), "key long, at int, window long, slots array<string>")
+        part = texts.mapInArrow(_windows(wanted, short), f"key long, {_FOUND}").drop("exact", "size")
         found = part if found is None else found.unionByName(part)
 
-    lengths = asked.groupBy("key").agg(F.countDistinct("at").alias("windows"))
-    item = asked.join(lengths, "key").select(
-        "window", F.col("key").alias("item_id"), F.col("at").alias("item_at"), F.col("slots").alias("item_slots"), "windows"
-    )
-    lined = (
-        found.join(item, "window")
-        .groupBy(F.col("key").alias("row"), "item_id", (F.col("at") - F.col("item_at")).alias("shift"))
+    windows = F.greatest(F.lit(1), F.col("size") - WINDOW + 1)
+    item = asked.select(
+        "window", F.col("key").alias("item_id"), F.col("at").alias("item_at"), F.col("slots").alias("item_slots"),
+        "exact", windows.alias("windows"),
+    ).distinct()
+    line = ["row", "item_id", "windows", "shift"]
+    met = found.join(item, "window").select(
+        F.col("key").alias("row"), "item_id", "windows", (F.col("at") - F.col("item_at")).alias("shift"), "item_at", "exact",
+        F.when(F.col("exact"), F.col("item_slots")).otherwise(F.col("slots")).alias("slots"), "item_slots",
+    )
+    # Another word in place of a literal one parts the windows before and after it; windows
+    # that are left out for their many placeholders do not.
+    in_line = Window.partitionBy(*line).orderBy("item_at")
+    parted = F.coalesce(F.col("item_at") - F.lag("item_at").over(in_line) > WINDOW, F.lit(False)).cast("int")
+    runs = (
+        met.withColumn("parted", parted)
+        .withColumn("run", F.sum("parted").over(in_line))
+        .groupBy(*line, "run")
         .agg(
-            F.countDistinct("item_at").alias("n_windows"),
-            F.first("windows").alias("windows"),
+            F.size(F.collect_set("item_at")).alias("all"),
+            F.size(F.collect_set(F.when(F.col("exact"), F.col("item_at")))).alias("exact"),
             F.array_distinct(F.flatten(F.collect_set(F.arrays_zip("slots", "item_slots")))).alias("pairs"),
         )
     )
-    one_to_one = (F.size("pairs") == F.size(F.array_distinct("pairs.slots"))) & (
-        F.size("pairs") == F.size(F.array_distinct("pairs.item_slots"))
-    )
+    agree = F.size("pairs") == F.size(F.array_distinct("pairs.item_slots"))
     return (
-        lined.where(one_to_one & (F.col("n_windows") >= F.least(F.lit(WINDOWS), "windows")))
+        runs.groupBy(*line)
+        .agg(F.sum(F.when(agree, F.col("all")).otherwise(F.col("exact"))).alias("n_windows"))
+        .where(F.col("n_windows") >= F.least(F.lit(WINDOWS), "windows"))
         .groupBy("row", "item_id")
         .agg(F.max("n_windows").alias("n_windows"))
     )

@@ -32,6 +32,24 @@ def test_leaks(spark, blocks):
     assert sorted(r.doc_id for r in clean.collect()) == [3, 4, 5, 7]
 
 
+SUM = "Compute 12 + 35 - 7 + 48 - 19 + 6"
+MOSTLY_NUMBERS = "Please add the numbers in this short list 1 2 3 4 5 6 7 8 9 10"
+TWO_NUMBERS = "A box holds 3 red balls and another box holds 5 blue balls that nobody has ever counted before."
+
+
+def test_verbatim_and_edited_copies(spark, blocks):
+    items = [(1, SUM), (2, "What is the capital of Peru?"), (3, MOSTLY_NUMBERS), (4, TWO_NUMBERS), (5, QUESTION), (6, "Why?")]
+    docs = [
+        (1, f"First this: {SUM} and more."), (2, "Asked what is the capital of Peru today"), (3, MOSTLY_NUMBERS),
+        (4, TWO_NUMBERS.replace("3", "4").replace("5", "4")), (5, QUESTION.replace("from Boston", "from Paris")),
+        (6, "why"), (7, "Nobody knows why. Please add the numbers in this short list of friends"),
+    ]
+    found = find_leaks(
+        spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string")
+    )
+    assert sorted(r.item_id for r in found.collect()) == [1, 2, 3, 4, 5, 6]
+
+
 def test_empty_tables(spark):
     items = spark.createDataFrame([], "item_id long, text string")
     docs = spark.createDataFrame([(1, QUESTION)], "doc_id long, text string")
