@@ -31,7 +31,8 @@ def misra_gries(df: DataFrame, column: str, k: int) -> DataFrame:
                 # drop the ones that reach zero: the batched Misra-Gries step.
                 cut = sorted(counters.values(), reverse=True)[k]
                 counters = {v: c - cut for v, c in counters.items() if c > cut}
-        yield pd.DataFrame({"value": list(counters.keys()), "count": list(counters.values())})
+        if counters:  # an empty frame would lack the text type
+            yield pd.DataFrame({"value": list(counters.keys()), "count": list(counters.values())})
 
     return df.select(F.col(column).cast("string").alias(column)).mapInPandas(summarize, SUMMARY_SCHEMA)
 

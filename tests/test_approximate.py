@@ -56,3 +56,9 @@ def test_payload_quantiles_rank_bounds(spark, tables):
 
 def test_label_conflicts(spark, tables):
     assert_same(approximate.label_conflicts(spark, tables), approximate.LABEL_CONFLICTS_SQL, tables)
+
+
+def test_heavy_hitters_with_empty_partitions(spark):
+    df = spark.createDataFrame([("only",)], "repo_name string").repartition(4)
+    assert [tuple(r) for r in heavy_hitters(df, "repo_name").collect()] == [("only", 1)]
+    assert heavy_hitters(df.where("repo_name is null"), "repo_name").count() == 0
