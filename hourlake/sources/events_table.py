@@ -10,11 +10,13 @@ committed.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import datetime as dt
+from collections.abc import Collection, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hourlake.functions.time import utc_date, utc_hour
 from hourlake.operators.dedup import keep_last
 from hourlake.operators.merge import merge_by_key
 from hourlake.schemas import EVENT_COLUMNS, EVENTS
@@ -78,79 +80,99 @@ def _remove_own_folder(spark: SparkSession, path: str) -> None:
     p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
 
 
+def _on_dates(dates: Collection[dt.date | None]) -> Column:
+    """True for rows of these partitions; null is a date of its own."""
+    known = F.col("date").isin([d for d in dates if d is not None])
+    return F.coalesce(known, F.lit(False)) | F.col("date").isNull() if None in dates else known
+
+
+def overwrite_dates(spark: SparkSession, rows: DataFrame, name: str, emptied: Collection[dt.date | None] = ()) -> None:
+    """Replace the date partitions that rows fall on, and drop those named as emptied.
+
+    The rows may come from the table itself: old files go only when all new ones are
+    complete.  Rows are dealt out by date, so a date gets few files however many tasks
+    wrote them, and a date that holds much is still written by several.
+    """
+    columns = spark.table(name).columns
+    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    try:
+        rows.select(*columns).hint("rebalance", "date").write.insertInto(name, overwrite=True)
+    finally:
+        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    for date in emptied:
+        value = "NULL" if date is None else f"'{date.isoformat()}'"
+        spark.sql(f"ALTER TABLE {name} DROP IF EXISTS PARTITION (date = {value})")
+    spark.catalog.refreshTable(name)
+
+
 def upsert_events(
     spark: SparkSession,
     batch: DataFrame,
     name: str,
     order_by: Sequence[str] | None = None,
+    also_rewrite: Collection[dt.date | None] = (),
 ) -> dict:
     """Persist a batch into the table by id, without duplicating ids.
 
     Steps: reject null ids; keep the last copy of each id (by `order_by`,
     the read position, or else by the values themselves); find the affected dates (the batch's and
-    those of stored rows with a batch id); rewrite only those partitions as
+    those of stored rows with a batch id); rewrite only those partitions, once, as
     the keyed merge of stored rows and batch; drop affected partitions left
-    empty.  Replaying the same batch leaves the same rows.
+    empty.  Replaying the same batch leaves the same rows.  Dates in
+    `also_rewrite` are written anew as well, which merges their files.
 
     The run is not atomic across partitions and assumes a single writer.
-    Rows are dealt out by date before each write, so a date gets few files
-    however many tasks wrote them.  Returns counts for the run's log.
+    Returns counts for the run's log and the affected ``dates``.
     """
     checked = reject_null_ids(batch)
     checked = keep_last(checked, ["id"], order_by or EVENT_COLUMNS)
     staged, staged_path = _materialize(spark, checked.select(*EVENT_COLUMNS), "upsert-batch")
     table = read_events_table(spark, name)
-    # One small aggregate gives the batch's rows per date and the dates of
-    # stored copies of its ids (those count 0): the affected dates.
-    hit = table.join(staged.select("id"), "id", "left_semi").select("date", F.lit(0).cast("long").alias("n"))
-    per_date = hit.unionByName(staged.groupBy("date").agg(F.count(F.lit(1)).alias("n")))
-    counts = {r.date: r.n for r in per_date.groupBy("date").agg(F.sum("n").alias("n")).collect()}
-    affected = list(counts)
-    batch_rows = int(sum(counts.values()))
-    if not affected:
-        _remove_own_folder(spark, staged_path)
-        return {"batch_rows": 0, "affected_partitions": 0, "dropped_partitions": 0}
-
-    in_affected = F.col("date").isin([d for d in affected if d is not None])
-    if None in affected:
-        in_affected = in_affected | F.col("date").isNull()
-    merged = merge_by_key(table.where(in_affected), staged, ["id"])
-    rewritten_path = new_work_dir(spark, "upsert-partitions")
-    merged.hint("rebalance", "date").write.mode("overwrite").partitionBy("date").parquet(rewritten_path)
-    rewritten = spark.read.schema(EVENTS).parquet(rewritten_path)
+    # One small aggregate gives the batch's rows per date and the stored rows they replace.
+    counted = lambda rows, added: rows.select("date", F.lit(added).alias("added"), F.lit(1 - added).alias("replaced"))
+    changes = counted(table.join(staged.select("id"), "id", "left_semi"), 0).unionByName(counted(staged, 1))
+    per_date = changes.groupBy("date").agg(F.sum("added").alias("added"), F.sum("replaced").alias("replaced")).collect()
+    dates = {r.date for r in per_date} | set(also_rewrite)
+    emptied = []
+    if dates:
+        # A date that only loses rows is left empty if it loses all; the count reads no column.
+        losing = {r.date: r.replaced for r in per_date if not r.added}
+        if losing:
+            stored = table.where(_on_dates(losing)).groupBy("date").count().collect()
+            emptied = [r.date for r in stored if r["count"] == losing[r.date]]
+        overwrite_dates(spark, merge_by_key(table.where(_on_dates(dates)), staged, ["id"]), name, emptied)
+    _remove_own_folder(spark, staged_path)
+    return {
+        "batch_rows": sum(r.added for r in per_date), "affected_partitions": len(dates),
+        "dropped_partitions": len(emptied), "dates": dates,
+    }
 
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        rewritten.select(*TABLE_COLUMNS).hint("rebalance", "date").write.insertInto(name, overwrite=True)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
 
-    kept_dates = _partition_dates(spark, rewritten_path)
-    emptied = [d for d in affected if d not in kept_dates]
-    for d in emptied:
-        value = "NULL" if d is None else f"'{d.isoformat()}'"
-        spark.sql(f"ALTER TABLE {name} DROP IF EXISTS PARTITION (date = {value})")
-    spark.catalog.refreshTable(name)
-    _remove_own_folder(spark, staged_path)
-    _remove_own_folder(spark, rewritten_path)
-    return {"batch_rows": batch_rows, "affected_partitions": len(affected), "dropped_partitions": len(emptied)}
+def fragmented_dates(spark: SparkSession, name: str, small_file_bytes: int = 4 << 20) -> set:
+    """Dates whose partition holds several files that are small on average."""
+    each = spark.table(name).select("date", "_metadata.file_path", "_metadata.file_size").distinct()
+    sizes = each.groupBy("date").agg(F.count("*").alias("files"), F.sum("file_size").alias("bytes"))
+    return {r.date for r in sizes.where(F.col("files") > F.greatest(F.lit(1), F.col("bytes") / small_file_bytes)).collect()}
 
 
-def _partition_dates(spark: SparkSession, folder: str) -> set:
-    """Dates of the date=... partition folders a write created (no Spark job)."""
-    import datetime as dt
+def repair_events_table(spark: SparkSession, name: str, small_file_bytes: int = 4 << 20) -> dict:
+    """Mend repeated ids, rows under a wrong date and many small files, in place.
 
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(folder)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    dates = set()
-    for st in fs.listStatus(path):
-        part = st.getPath().getName()
-        if st.isDirectory() and part.startswith("date="):
-            value = part[len("date="):]
-            dates.add(None if value == "__HIVE_DEFAULT_PARTITION__" else dt.date.fromisoformat(value))
-    return dates
+    Of each id, the row loaded last stays, whole; its date and hour become those of its
+    event time.  Whole rows move only for ids that have a fault, and only partitions with
+    a fault are written.  A second run finds nothing to do.  Returns what
+    ``upsert_events`` returns.
+    """
+    table = read_events_table(spark, name)
+    right = {"date": utc_date(F.col("created_at")), "hour": utc_hour(F.col("created_at"))}
+    misfiled = F.lit(False)
+    for column, value in right.items():
+        misfiled = misfiled | ~F.col(column).eqNullSafe(value)
+    by_id = table.groupBy("id").agg(F.count("*").alias("copies"), F.max(misfiled).alias("misfiled"))
+    faulty = table.join(by_id.where("copies > 1 or misfiled").select("id"), "id", "left_semi")
+    order = ["extracted_at", *[c for c in EVENT_COLUMNS if c not in ("id", "extracted_at")]]
+    return upsert_events(spark, faulty.withColumns(right), name, order, fragmented_dates(spark, name, small_file_bytes))
 
 
 def export_by_date(spark: SparkSession, events: DataFrame, folder: str) -> DataFrame:
@@ -159,6 +181,6 @@ def export_by_date(spark: SparkSession, events: DataFrame, folder: str) -> DataF
     A null date goes to Spark's default partition.  Returns the folder read
     back with the events schema.
     """
-    reject_null_ids(events).select(*EVENT_COLUMNS).write.mode("overwrite").partitionBy("date").parquet(folder)
+    rows = reject_null_ids(events).select(*EVENT_COLUMNS).hint("rebalance", "date")
+    rows.write.mode("overwrite").partitionBy("date").parquet(folder)
     return spark.read.schema(EVENTS).parquet(folder).select(*EVENT_COLUMNS)
-

@@ -121,3 +121,47 @@ def test_upsert_can_empty_the_null_date_partition(spark):
     assert table_state(spark, name) == [("m", "r/2", D(2026, 1, 1), T0), ("n", "r/1", D(2026, 1, 3), T1)]
     parts = {r[0] for r in spark.sql(f"SHOW PARTITIONS {name}").collect()}
     assert parts == {"date=2026-01-01", "date=2026-01-03"}
+
+
+def files_per_date(spark, name):
+    rows = spark.table(name).select("date", "_metadata.file_path").distinct().groupBy("date").count().collect()
+    return {r.date: r["count"] for r in rows}
+
+
+def test_upsert_leaves_files_of_other_dates(spark, table):
+    files = lambda: {r[0] for r in spark.table(table).select("_metadata.file_path").distinct().collect()}
+    before = files()
+    events_table.upsert_events(spark, batch(spark), table)
+    kept = before & files()
+    assert kept and all("date=2026-01-03" in f for f in kept)
+
+
+def test_repair(spark, table):
+    # Repeated ids, a row under a wrong date and hour, and a file for each row.
+    wrong = Row(**{**ev("f", "R/6", D(2026, 1, 6), T0).asDict(), "date": D(2026, 1, 9), "hour": 3})
+    timeless = Row(**{**ev("g", None, None, T0).asDict(), "date": D(2026, 1, 10), "hour": 3})
+    extra = [ev("a", "r/1-new", D(2026, 1, 2), T1), ev("b", "r/2", D(2026, 1, 2), T0), wrong, timeless]
+    for row in extra:
+        events_table.append_events(spark.createDataFrame([row], EVENTS), table)
+    done = events_table.repair_events_table(spark, table)
+    assert done["dropped_partitions"] == 3
+    expected = [
+        ("a", "r/1-new", D(2026, 1, 2), T1), ("b", "r/2", D(2026, 1, 2), T0), ("c", "r/3", D(2026, 1, 3), T0),
+        ("e", "r/5", D(2026, 1, 2), T0), ("f", "R/6", D(2026, 1, 6), T0), ("g", None, None, T0),
+    ]
+    assert table_state(spark, table) == expected
+    assert {r.id: r.hour for r in spark.table(table).collect()}["f"] == 12
+    assert files_per_date(spark, table) == {D(2026, 1, 2): 1, D(2026, 1, 3): 1, D(2026, 1, 6): 1, None: 1}
+    again = events_table.repair_events_table(spark, table)
+    assert again == {"batch_rows": 0, "affected_partitions": 0, "dropped_partitions": 0, "dates": set()}
+    assert table_state(spark, table) == expected
+
+
+def test_repair_merges_small_files_only(spark, table):
+    for i in range(5):
+        events_table.append_events(spark.createDataFrame([ev(f"s{i}", "r/1", D(2026, 1, 3), T0)], EVENTS), table)
+    rows = table_state(spark, table)
+    done = events_table.repair_events_table(spark, table)
+    assert D(2026, 1, 3) in done["dates"] and done["batch_rows"] == 0
+    assert files_per_date(spark, table)[D(2026, 1, 3)] == 1
+    assert table_state(spark, table) == rows
