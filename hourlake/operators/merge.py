@@ -32,3 +32,29 @@ def key_moves(target: DataFrame, batch: DataFrame, key: str = "id", part: str =
     old = target.select(F.col(key), F.col(part).alias("old_" + part))
     moved = old.join(new, key).where(~F.col("old_" + part).eqNullSafe(F.col("new_" + part)))
     return moved.select(key, "old_" + part, "new_" + part).distinct()
+
+
+def difference_by_key(table: DataFrame, lake: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
+    """Keys on which a table and its source disagree, and how.
+
+    `lake` has one row per key.  ``status`` is 'not_in_lake' or 'missing' when one side lacks
+    the key, 'repeated' when the table has several rows of it, and 'changed' when its row
+    differs in the given columns, listed in ``changed_columns``; null equals null.
+    ``table_rows`` counts the key's table rows.  The table's rows are grouped before the
+    join, so repeated keys never multiply.
+    """
+    values = F.struct(*columns)
+    stored = table.groupBy(key).agg(F.count(F.lit(1)).alias("table_rows"), F.min(values).alias("stored"))
+    both = stored.join(lake.select(key, values.alias("source")), key, "full")
+    differs = lambda c: F.when(~F.col(f"stored.{c}").eqNullSafe(F.col(f"source.{c}")), F.lit(c))
+    changed = F.array_compact(F.array(*[differs(c) for c in columns]))
+    status = (
+        F.when(F.col("source").isNull(), "not_in_lake")
+        .when(F.col("stored").isNull(), "missing")
+        .when(F.col("table_rows") > 1, "repeated")
+        .when(F.size(changed) > 0, "changed")
+    )
+    return both.withColumn("status", status).where("status is not null").select(
+        key, "status", F.coalesce("table_rows", F.lit(0)).cast("long").alias("table_rows"),
+        F.when(F.col("status") == "changed", changed).otherwise(F.array().cast("array<string>")).alias("changed_columns"),
+    )

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hourlake.operators.events import stage_events
 from hourlake.sources.lake import LAKE_ORDER
+from hourlake.plans.summary import refresh_summary
 from hourlake.plans.table_jobs import register_report_views
 from hourlake.session import use_utc
 from hourlake.sources import events_table, lake
@@ -49,9 +50,12 @@ def run_daily(
     fetch: Fetch | None = None,
     engagement_view: str = "engagement_report_view",
     hourly_view: str = "hourly_report_view",
+    summary_table: str | None = None,
 ) -> dict:
     """Land missing archives, stage by event date, upsert, publish the views.
 
+    With a summary table, its counts of the dates that the load touched are renewed.
+
     A host error other than 404 fails the run before anything is staged.
     Returns the landing statuses and upsert counts for the run's log.
     """
@@ -59,5 +63,7 @@ def run_daily(
     statuses = land_archives(spark, start, end, base_url, lake_root, fetch)
     landed = {r.status: r["count"] for r in statuses.groupBy("status").count().collect()}
     upserted = load_range(spark, lake_root, table, start, end, run_ts)
+    if summary_table:
+        refresh_summary(spark, table, summary_table, upserted["dates"])
     register_report_views(spark, table, engagement_view, hourly_view)
     return {"landing": landed, "upsert": upserted}

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hourlake.operators.dedup import keep_last
 from hourlake.operators.events import READ_POSITION, stage_events
-from hourlake.operators.merge import key_moves, merge_by_key
+from hourlake.operators.merge import difference_by_key, key_moves, merge_by_key
 from hourlake.plans.staging import stage_files_frame
 from hourlake.schemas import ENGAGEMENT_TYPES, EVENT_COLUMNS
 from hourlake.session import new_work_dir, use_utc
@@ -80,6 +80,14 @@ def export_events_by_date(
     return events_table.export_by_date(spark, staged, folder or new_work_dir(spark, "export"))
 
 
+def reconcile_events_table(spark: SparkSession, tables: str) -> DataFrame:
+    """Events that loads missed, repeated or left outdated: the events table against the whole lake."""
+    use_utc(spark)
+    staged = stage_files_frame(read_table(spark, tables, "raw_events"), None, None, RUN_TS)
+    compared = ["type", "repo_name", "actor_login", "created_at"]
+    return difference_by_key(read_table(spark, tables, "core_events"), staged, "id", compared)
+
+
 # --- report views -------------------------------------------------------------
 
 _ENGAGEMENT_IN = ", ".join(f"'{t}'" for t in ENGAGEMENT_TYPES)
@@ -151,3 +159,19 @@ UNION ALL SELECT * FROM s
 """
 
 EXPORT_EVENTS_BY_DATE_SQL = _stage_files_sql("")
+
+RECONCILE_EVENTS_TABLE_SQL = f"""
+WITH s AS ({_stage_files_sql("")}),
+t AS (SELECT id, count(*) AS n, any_value(struct_pack(type, repo_name, actor_login, created_at)) AS r FROM core_events GROUP BY id),
+b AS (
+  SELECT coalesce(t.id, s.id) AS id, n,
+         CASE WHEN s.id IS NULL THEN 'not_in_lake' WHEN t.id IS NULL THEN 'missing' WHEN n > 1 THEN 'repeated' END AS status,
+         list_filter([CASE WHEN r.type IS DISTINCT FROM s.type THEN 'type' END,
+                      CASE WHEN r.repo_name IS DISTINCT FROM s.repo_name THEN 'repo_name' END,
+                      CASE WHEN r.actor_login IS DISTINCT FROM s.actor_login THEN 'actor_login' END,
+                      CASE WHEN r.created_at IS DISTINCT FROM s.created_at THEN 'created_at' END], lambda x: x IS NOT NULL) AS changed
+  FROM t FULL JOIN s ON t.id = s.id)
+SELECT id, coalesce(status, 'changed') AS status, coalesce(n, 0) AS table_rows,
+       CASE WHEN status IS NULL THEN changed ELSE [] END AS changed_columns
+FROM b WHERE status IS NOT NULL OR len(changed) > 0
+"""

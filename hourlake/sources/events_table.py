@@ -80,7 +80,7 @@ def _remove_own_folder(spark: SparkSession, path: str) -> None:
     p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
 
 
-def _on_dates(dates: Collection[dt.date | None]) -> Column:
+def on_dates(dates: Collection[dt.date | None]) -> Column:
     """True for rows of these partitions; null is a date of its own."""
     known = F.col("date").isin([d for d in dates if d is not None])
     return F.coalesce(known, F.lit(False)) | F.col("date").isNull() if None in dates else known
@@ -134,14 +134,15 @@ def upsert_events(
     changes = counted(table.join(staged.select("id"), "id", "left_semi"), 0).unionByName(counted(staged, 1))
     per_date = changes.groupBy("date").agg(F.sum("added").alias("added"), F.sum("replaced").alias("replaced")).collect()
     dates = {r.date for r in per_date} | set(also_rewrite)
+    dates = sorted(dates, key=lambda d: (d is not None, d))
     emptied = []
     if dates:
         # A date that only loses rows is left empty if it loses all; the count reads no column.
         losing = {r.date: r.replaced for r in per_date if not r.added}
         if losing:
-            stored = table.where(_on_dates(losing)).groupBy("date").count().collect()
+            stored = table.where(on_dates(losing)).groupBy("date").count().collect()
             emptied = [r.date for r in stored if r["count"] == losing[r.date]]
-        overwrite_dates(spark, merge_by_key(table.where(_on_dates(dates)), staged, ["id"]), name, emptied)
+        overwrite_dates(spark, merge_by_key(table.where(on_dates(dates)), staged, ["id"]), name, emptied)
     _remove_own_folder(spark, staged_path)
     return {
         "batch_rows": sum(r.added for r in per_date), "affected_partitions": len(dates),

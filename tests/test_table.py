@@ -4,8 +4,8 @@ import uuid
 import pytest
 from pyspark.sql import Row
 
-from hourlake.operators.merge import merge_by_key
-from hourlake.plans import table_jobs
+from hourlake.operators.merge import difference_by_key, merge_by_key
+from hourlake.plans import summary, table_jobs
 from hourlake.schemas import EVENTS
 from hourlake.session import shared_root
 from hourlake.sources import events_table
@@ -153,7 +153,7 @@ def test_repair(spark, table):
     assert {r.id: r.hour for r in spark.table(table).collect()}["f"] == 12
     assert files_per_date(spark, table) == {D(2026, 1, 2): 1, D(2026, 1, 3): 1, D(2026, 1, 6): 1, None: 1}
     again = events_table.repair_events_table(spark, table)
-    assert again == {"batch_rows": 0, "affected_partitions": 0, "dropped_partitions": 0, "dates": set()}
+    assert again == {"batch_rows": 0, "affected_partitions": 0, "dropped_partitions": 0, "dates": []}
     assert table_state(spark, table) == expected
 
 
@@ -165,3 +165,38 @@ def test_repair_merges_small_files_only(spark, table):
     assert D(2026, 1, 3) in done["dates"] and done["batch_rows"] == 0
     assert files_per_date(spark, table)[D(2026, 1, 3)] == 1
     assert table_state(spark, table) == rows
+
+
+def test_summary_follows_upserts(spark, table):
+    name = table + "_summary"
+    counted = lambda: sorted(map(tuple, summary.daily_counts(spark.table(table)).collect()), key=str)
+    stored = lambda: sorted(map(tuple, summary.read_summary(spark, name).collect()), key=str)
+    events_table.append_events(spark.createDataFrame([ev("z", None, None, T0), ev("e", "r/5", D(2026, 1, 2), T0)], EVENTS), table)
+    summary.refresh_summary(spark, table, name)
+    assert stored() == counted() and len(stored()) == 5
+    files = lambda: {r[0] for r in spark.table(name).select("_metadata.file_path").distinct().collect()}
+    before = files()
+    # Key a leaves January 1 empty; z leaves the null date; January 3 is untouched.
+    moved = [ev("a", "r/1", D(2026, 1, 2), T1), ev("z", "r/9", D(2026, 1, 4), T1)]
+    done = events_table.upsert_events(spark, spark.createDataFrame(moved, EVENTS), table)
+    summary.refresh_summary(spark, table, name, done["dates"])
+    assert stored() == counted() and {r[0] for r in stored()} == {D(2026, 1, 2), D(2026, 1, 3), D(2026, 1, 4)}
+    assert [f for f in before & files() if "date=2026-01-03" in f]
+    summary.refresh_summary(spark, table, name, [])
+    summary.refresh_summary(spark, table, name, done["dates"])
+    assert stored() == counted()
+
+
+def test_reconcile_matches_sql(spark, tables):
+    assert_same(table_jobs.reconcile_events_table(spark, tables), table_jobs.RECONCILE_EVENTS_TABLE_SQL, tables)
+
+
+def test_difference_by_key(spark):
+    schema = "id string, name string, n int, other int"
+    table = spark.createDataFrame(
+        [("same", "a", None, 1), ("moved", "a", None, 1), ("twice", "a", 1, 1), ("twice", "a", 1, 1), ("gone", "a", 1, 1)], schema)
+    lake = spark.createDataFrame([("same", "a", None, 2), ("moved", "A", 5, 1), ("twice", "a", 1, 1), ("new", "a", 1, 1)], schema)
+    got = difference_by_key(table, lake, "id", ["name", "n"]).collect()
+    assert sorted((r.id, r.status, r.table_rows, r.changed_columns) for r in got) == [
+        ("gone", "not_in_lake", 1, []), ("moved", "changed", 1, ["name", "n"]), ("new", "missing", 0, []), ("twice", "repeated", 2, []),
+    ]
