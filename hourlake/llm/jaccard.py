@@ -27,7 +27,8 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
-from hourlake.llm.scratch import stored
+from hourlake.llm.membership import likely_in
+from hourlake.llm.scratch import free_name, settled, stored
 from hourlake.llm.text import SpanHasher, mix, pieces, signed, word_hashes
 from hourlake.operators.graph import bipartite_components
 
@@ -70,7 +71,7 @@ def _possible(i: int, others: np.ndarray, sizes: np.ndarray, sketches: np.ndarra
 
 def _frequent(width: int):
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in pieces(batches, "text"):
+        for batch in pieces(batches, "text", 1 << 20):
             sets = [shingles(t, width) for t in batch.column("text").to_pylist()]
             values, counts = np.unique(np.concatenate(sets), return_counts=True)
             many = counts >= 5
@@ -85,7 +86,7 @@ def _describe(width: int, percent: int, frequent: np.ndarray, ranks: np.ndarray)
     """Size, digest, sketch, unit key and prefix of each document's set."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in pieces(batches, "text"):
+        for batch in pieces(batches, "text", 1 << 20):
             sizes, digests, sketches, units, prefixes = [], [], [], [], []
             for text in batch.column("text").to_pylist():
                 found = shingles(text, width)
@@ -330,8 +331,8 @@ def similar_groups(
 
     close = stored(units.select("digest", "row", "size").join(_connected(alike), "digest"), "clusters")
     wanted = _dealt(close, F.col("size"), SHINGLES_PER_SHARD).select("row", "digest", "tasks")
-    # Texts travel, not their sets: they are smaller.
-    met = texts.join(wanted, "row").dropDuplicates(["row"]).select("digest", "text", F.inline("tasks"))
+    # Texts travel, not their sets: they are smaller.  Few but the wanted ones do.
+    met = texts.where(likely_in(close, "row")("row")).join(wanted, "row").dropDuplicates(["row"]).select("digest", "text", F.inline("tasks"))
     groups = _connected(met.groupBy("shard").applyInArrow(_compare(width, percent), links))
 
     grouped = described.select("row", "doc_id", "size", "digest").join(groups, "digest", "left")
@@ -349,14 +350,19 @@ def keep_one_per_group(
 
     Rows without an id or words stay; of rows repeated in full, one stays.
     """
-    groups = similar_groups(docs, percent, width, id_column, text_column)
-    dropped = groups.where("n_shingles > 0 and doc_id <> component_id").select(F.col("row").alias("_row")).distinct()
-    keyed = docs.withColumn("_row", F.xxhash64(id_column, text_column))
-    kept = keyed.join(dropped, "_row", "left_anti")
+    row = free_name(docs, "row")
+
+    def spare() -> DataFrame:
+        groups = similar_groups(docs, percent, width, id_column, text_column)
+        return groups.where("n_shingles > 0 and doc_id <> component_id").select(F.col("row").alias(row)).distinct()
+
+    keyed = docs.withColumn(row, F.xxhash64(id_column, text_column))
+    kept = keyed.join(settled(spare, "spare"), row, "left_anti")
     named = kept.where(F.col(id_column).isNotNull()).dropDuplicates([id_column])
     return named.unionByName(kept.where(F.col(id_column).isNull())).select(*docs.columns)
 
 
 def near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The near-duplicate group of every document."""
-    return similar_groups(spark.read.parquet(f"{sf_dir}/documents.parquet"), percent=85, width=4).drop("row")
+    docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
+    return settled(lambda: similar_groups(docs, percent=85, width=4).drop("row"), "groups")

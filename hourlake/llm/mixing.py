@@ -17,8 +17,6 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from hourlake.llm.scratch import stored
 
-#: White space that separates words, as a Java character class.
-SPACE = r"[\x20\x09-\x0D]"
 WORD = r"[^\x20\x09-\x0D]+"
 DOCUMENTS_PER_BLOCK = 1_000
 WORDS_PER_SHARD = 20_000_000
@@ -79,7 +77,7 @@ def mix_sources(
     (repeats counted) and ``copies``, an array of ``words``, ``shard`` and ``place``
     in the shard's order for each time it is taken.  There are two shards, or the
     next power of two that keeps them near ``words_per_shard``.
-    At most one document of a source is taken in part.  A null text has no words;
+    Documents are taken whole, so a source comes within half a document of its quota.  A null text has no words;
     null is a source of its own; repeated rows count each.  The same input gives
     the same mix.
     """
@@ -120,9 +118,10 @@ def mix_sources(
     same_block = F.col("d.source").eqNullSafe(F.col("b.source")) & (F.col("d.block") == F.col("b.block"))
 
     def copy(draw: Column) -> Column:
+        # The document at the end of the quota is taken whole if that comes nearer than leaving it.
         left = draw["quota"] - F.col("block_before") - F.col("within")
         return F.struct(
-            F.greatest(F.lit(0), F.least("size", left)).alias("words"),
+            F.when((left > 0) & (2 * left >= F.col("size")), F.col("size")).otherwise(0).alias("words"),
             draw["shard"].alias("shard"),
             F.xxhash64(F.lit(seed), draw["turn"], "chance").alias("place"),
         )
@@ -138,22 +137,10 @@ def mix_sources(
     )
 
 
-def mixed_documents(mixed: DataFrame, text_column: str = "text") -> DataFrame:
-    """The documents of a mix, once for each time taken, in shards and shuffled there.
-
-    A document taken in part keeps its first words, joined by single spaces.
-    """
-    columns = mixed.schema["document"].dataType.names
-    each = mixed.select("document", "size", F.explode("copies").alias("copy"))
-    text = F.col("document")[text_column]
-    trimmed = F.regexp_replace(text, f"^{SPACE}+", "")
-    front = F.array_join(F.slice(F.split(trimmed, f"{SPACE}+"), 1, F.col("copy.words").cast("int")), " ")
-    cut = F.when(F.col("copy.words") < F.col("size"), front).otherwise(text)
-    return (
-        each.repartition("copy.shard")
-        .sortWithinPartitions("copy.shard", "copy.place")
-        .select(*[(cut if c == text_column else F.col("document")[c]).alias(c) for c in columns])
-    )
+def mixed_documents(mixed: DataFrame) -> DataFrame:
+    """The documents of a mix, once for each time taken, in shards and shuffled there."""
+    each = mixed.select("document", F.explode("copies").alias("copy"))
+    return each.repartition("copy.shard").sortWithinPartitions("copy.shard", "copy.place").select("document.*")
 
 
 def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -19,7 +19,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from hourlake.llm.scratch import stored
+from hourlake.llm.scratch import free_name, stored
 from hourlake.llm.text import SpanHasher, pieces, word_hashes, words
 
 SYMBOLS = b"#*$%&|<>"
@@ -222,9 +222,10 @@ def keep_good_documents(
 ) -> DataFrame:
     """The documents that pass; all columns stay."""
     judged = judge_quality(docs, labels, id_column=id_column, text_column=text_column)
-    failed = judged.where(~F.col("kept")).select(F.col("row").alias("_row")).distinct()
-    keyed = docs.withColumn("_row", F.xxhash64(id_column, text_column))
-    return keyed.join(failed, "_row", "left_anti").select(*docs.columns)
+    row = free_name(docs, "row")
+    failed = judged.where(~F.col("kept")).select(F.col("row").alias(row)).distinct()
+    keyed = docs.withColumn(row, F.xxhash64(id_column, text_column))
+    return keyed.join(failed, row, "left_anti").select(*docs.columns)
 
 
 def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -20,7 +20,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from hourlake.llm.components import connected
-from hourlake.llm.scratch import stored
+from hourlake.llm.scratch import settled, stored
 from hourlake.llm.text import mix, pieces
 
 #: Bits in which linked fingerprints may differ, and segments that leave one of them
@@ -205,12 +205,13 @@ def fingerprint_groups(docs: DataFrame, id_column: str = "doc_id", text_column:
     smallest = linked.groupBy("root").agg(F.min("first").alias("smallest"))
     named = linked.join(smallest, "root").select("fingerprint", "smallest")
     component = F.coalesce("smallest", "first").alias("component_id")
-    return prints.join(firsts.join(named, "fingerprint", "left").select("fingerprint", component), "fingerprint").select(
-        "doc_id", "fingerprint", "component_id"
-    )
+    # Stored, so that the join below can split a fingerprint with very many documents.
+    components = stored(firsts.join(named, "fingerprint", "left").select("fingerprint", component), "components")
+    return prints.join(components, "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
 def alike_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The fingerprint, in hexadecimal, and the group of every document."""
-    groups = fingerprint_groups(spark.read.parquet(f"{sf_dir}/documents.parquet"))
+    docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
+    groups = settled(lambda: fingerprint_groups(docs), "groups")
     return groups.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))

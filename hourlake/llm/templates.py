@@ -15,7 +15,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
-from hourlake.llm.scratch import stored
+from hourlake.llm.scratch import free_name, stored
 from hourlake.llm.text import SpanHasher, mix, pieces, signed
 
 WINDOW = 8
@@ -83,8 +83,8 @@ def _windows(only: np.ndarray | None, short: list[int]):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = _Words()
-        for batch in pieces(batches, "text"):
-            if len(known) > 500_000:
+        for batch in pieces(batches, "text", 1 << 20):
+            if len(known) > 100_000:
                 known.clear()
             out: list[tuple] = []
             for key, text in zip(batch.column("key").to_pylist(), batch.column("text").to_pylist()):
@@ -189,9 +189,10 @@ def find_leaks(
 
 def remove_leaks(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """The documents that hold no benchmark item; all columns stay."""
-    leaks = find_leaks(docs, benchmark, id_column, text_column).select(F.col("row").alias("_row")).distinct()
-    keyed = docs.withColumn("_row", F.xxhash64(id_column, text_column))
-    return keyed.join(leaks, "_row", "left_anti").select(*docs.columns)
+    row = free_name(docs, "row")
+    leaks = find_leaks(docs, benchmark, id_column, text_column).select(F.col("row").alias(row)).distinct()
+    keyed = docs.withColumn(row, F.xxhash64(id_column, text_column))
+    return keyed.join(leaks, row, "left_anti").select(*docs.columns)
 
 
 def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -40,13 +40,14 @@ def test_targets_and_takings(spark):
         source = r.document.source
         assert r.size == len((r.document.text or "").split())
         assert 0 <= r.taken <= 2 * r.size
-        assert r.taken == sum(c.words for c in r.copies)
+        assert [c.words for c in r.copies] == [r.size] * len(r.copies)
+        assert r.taken == r.size * len(r.copies)
         sizes[source] = sizes.get(source, 0) + r.size
         taken[source] = taken.get(source, 0) + r.taken
         target[source] = r.target
     assert target == pytest.approx(reshared(sizes))
     for source in sizes:
-        assert abs(taken[source] - target[source]) <= 0.5
+        assert abs(taken[source] - target[source]) <= 6.5  # half the longest document
     assert sorted(map(str, rows)) == sorted(map(str, mix_sources(docs).collect()))
 
 
@@ -55,8 +56,10 @@ def test_documents_of_the_mix(spark):
     mixed = mix_sources(docs)
     out = mixed_documents(mixed)
     assert out.columns == docs.columns
-    words = sum(len((r.text or "").split()) for r in out.collect())
-    assert words == sum(r.taken for r in mixed.collect())
+    texts = {r.text for r in docs.collect()}
+    drawn = [r.text for r in out.collect()]
+    assert set(drawn) <= texts
+    assert sum(len((t or "").split()) for t in drawn) == sum(r.taken for r in mixed.collect())
 
 
 def test_empty_table(spark):

@@ -68,6 +68,31 @@ def test_plain_key_is_a_sensitive_name(spark, form):
     assert redact(docs).first().text == "set " + form.format("[secret]")
 
 
+@pytest.mark.parametrize(
+    "form",
+    ['password => "{}"', 'token_value = "{}"', 'client_secret_v2: "{}"', "<password>{}</password>", "Authorization: Basic {}",
+     "authorization: bearer {}", 'config["secret_name"] = "{}"'],
+)
+def test_secret_names_in_any_notation(spark, form):
+    key = "Zq81LmPx93TbVw07RkYd"
+    rows = [(1, form.format(key)), (2, f"see {key}: " + form.format(key)), (3, form.format(key))]
+    out = redact(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.text for r in out} == {i: text.replace(form.format(key), form.format("[secret]")) for i, text in rows}
+
+
+def test_identifiers_are_no_secrets(spark):
+    names = ["calculateRequestFingerprint", "DefaultAuthenticationProviderFactory", "customer_order_reference_number",
+             "Rindfleischetikettierung"]
+    rows = [(i, f"auth_signature = {name}; // {name[:12]}") for i, name in enumerate(names)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert sorted(map(tuple, redact(docs).collect())) == rows
+
+
+def test_columns_may_have_any_names(spark):
+    docs = spark.createDataFrame([(1, f"token={KEY}", "a", "b", "c")], "doc_id long, text string, row string, _row string, Spans string")
+    assert tuple(redact(docs).first()) == (1, "[secret]", "a", "b", "c")
+
+
 def test_redaction(docs):
     out = redact(docs)
     assert out.columns == docs.columns
