@@ -27,10 +27,10 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
+from hourlake.llm.components import connected
 from hourlake.llm.membership import likely_in
 from hourlake.llm.scratch import free_name, settled, stored
 from hourlake.llm.text import SpanHasher, mix, pieces, signed, word_hashes
-from hourlake.operators.graph import bipartite_components
 
 #: Frequent shingles that sort last in the index.  The bound affects speed alone.
 FREQUENT = 50_000
@@ -39,7 +39,8 @@ UNIT_SIZE = 2_000
 SKETCHES_PER_SHARD = 4_000
 #: Shingles of a cluster before it is split, and per task of the exact comparison.
 SHINGLES_PER_SHARD = 2_000_000
-_SKETCH = 1024
+#: Bits of the smallest sketches, and shingles from which they grow with the set.
+_SKETCH, _SKETCHED = 1024, 2048
 
 
 def shingles(text: bytes | None, width: int) -> np.ndarray:
@@ -56,17 +57,49 @@ def prefix_length(size: int, percent: int) -> int:
 
 
 def sketch(found: np.ndarray) -> bytes:
-    """Parities of how many of a set's hashes end in each value, as bits."""
-    counts = np.bincount((found % np.uint64(_SKETCH)).astype(np.int64), minlength=_SKETCH)
+    """Parities of how many of a set's hashes end in each value, as bits.
+
+    Larger sets get longer sketches, as unlike sets would differ in too few bits else.
+    """
+    bits = _SKETCH << (len(found) // _SKETCHED).bit_length()
+    counts = np.bincount((found % np.uint64(bits)).astype(np.int64), minlength=bits)
     return np.packbits((counts & 1).astype(np.uint8)).tobytes()
 
 
-def _possible(i: int, others: np.ndarray, sizes: np.ndarray, sketches: np.ndarray, percent: int) -> np.ndarray:
+class Sketches:
+    """Sketches of several lengths, to compare one with many."""
+
+    def __init__(self, sketches: list[bytes]):
+        self.widths = np.fromiter(map(len, sketches), np.int64, len(sketches))
+        self.levels: dict[int, tuple[np.ndarray, np.ndarray]] = {}
+        rows, bits = np.zeros(0, np.int64), None
+        for width in np.unique(self.widths)[::-1].tolist():
+            own = np.flatnonzero(self.widths == width)
+            added = np.frombuffer(b"".join(sketches[i] for i in own), np.uint64).reshape(len(own), -1)
+            # The halves of a longer sketch make the one of half its length.
+            while bits is not None and bits.shape[1] > added.shape[1]:
+                bits = bits[:, : bits.shape[1] // 2] ^ bits[:, bits.shape[1] // 2 :]
+            rows, bits = np.append(rows, own), added if bits is None else np.concatenate([bits, added])
+            places = np.zeros(len(sketches), np.int64)
+            places[rows] = np.arange(len(rows))
+            self.levels[width] = places, bits
+
+    def apart(self, i: int, others: np.ndarray) -> np.ndarray:
+        """In how many bits others differ from sketch ``i``, at the shorter length of the two."""
+        common = np.minimum(self.widths[others], self.widths[i])
+        found = np.zeros(len(others), np.int64)
+        for width, (places, bits) in self.levels.items():
+            chosen = common == width
+            if chosen.any():
+                found[chosen] = np.bitwise_count(bits[places[others[chosen]]] ^ bits[places[i]]).sum(axis=1, dtype=np.int64)
+        return found
+
+
+def _possible(i: int, others: np.ndarray, sizes: np.ndarray, sketches: Sketches, percent: int) -> np.ndarray:
     """Those of the other sets that sizes and sketches let be similar to set ``i``."""
     small, large = np.minimum(sizes[others], sizes[i]), np.maximum(sizes[others], sizes[i])
     others = others[100 * small >= percent * large]
-    apart = np.bitwise_count(sketches[others] ^ sketches[i]).sum(axis=1, dtype=np.int64)
-    return others[(100 + percent) * apart <= (100 - percent) * (sizes[others] + sizes[i])]
+    return others[(100 + percent) * sketches.apart(i, others) <= (100 - percent) * (sizes[others] + sizes[i])]
 
 
 def _frequent(width: int):
@@ -150,7 +183,7 @@ def joining_links(sets: list[np.ndarray], left: int, percent: int) -> list[tuple
     """
     count = len(sets)
     sizes = np.fromiter(map(len, sets), np.int64, count)
-    sketches = np.frombuffer(b"".join(map(sketch, sets)), np.uint64).reshape(count, -1)
+    sketches = Sketches(list(map(sketch, sets)))
     group = np.arange(count)
     links = []
     for i in range(left or count):
@@ -185,7 +218,7 @@ def _alike(percent: int):
     def run(shard: pa.Table) -> pa.Table:
         shard = shard.sort_by(_ORDER)
         sizes, digests = shard.column("size").to_numpy(), shard.column("digest").to_pylist()
-        sketches = np.frombuffer(b"".join(shard.column("sketch").to_pylist()), np.uint64).reshape(len(sizes), -1)
+        sketches = Sketches(shard.column("sketch").to_pylist())
         group = np.arange(len(sizes))
         links = []
         for start, end, left in _cuts(shard):
@@ -208,10 +241,7 @@ def _link_table(links: list[tuple[bytes, bytes]]) -> pa.Table:
 
 def _connected(links: DataFrame) -> DataFrame:
     """``digest`` and ``group`` of every set in a link."""
-    links = stored(links.distinct(), "links")
-    ends = links.select(F.xxhash64("a", "b").alias("actor_id"), F.explode(F.array("a", "b")).alias("repo_id"))
-    groups = bipartite_components(ends, ends.select("repo_id"))
-    return groups.select(F.col("repo_id").alias("digest"), F.col("component_id").alias("group"))
+    return connected(links).select(F.col("key").alias("digest"), F.col("root").alias("group"))
 
 
 def _dealt(members: DataFrame, weight: Column, limit: int) -> DataFrame:
@@ -323,7 +353,7 @@ def similar_groups(
     )
     near = stored(near.withColumn("group", F.coalesce("group", "unit")).drop("unit"), "near")
     several = near.groupBy("group").count().where("count > 1").select("group")
-    compared = _dealt(near.join(several, "group"), F.lit(1), SKETCHES_PER_SHARD)
+    compared = _dealt(near.join(several, "group"), F.length("sketch") * 8 / _SKETCH, SKETCHES_PER_SHARD)
     links = "a binary, b binary"
     alike = compared.select("digest", "size", "sketch", F.inline("tasks")).groupBy("shard").applyInArrow(
         _alike(percent), links

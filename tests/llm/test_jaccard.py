@@ -50,6 +50,18 @@ def test_groups_match_all_pairs(spark, monkeypatch, unit_size, shard):
     assert got == brute_groups(texts)
 
 
+def test_sketches_of_any_length_compare():
+    rng = jaccard.np.random.default_rng(1)
+    sets = [jaccard.np.unique(rng.integers(0, 2**63, n).astype(jaccard.np.uint64)) for n in (5, 3_000, 9_000, 9_500, 40, 3_000)]
+    sets.append(sets[2][100:])
+    sketches = jaccard.Sketches([jaccard.sketch(s) for s in sets])
+    for i, one in enumerate(sets):
+        apart = sketches.apart(i, jaccard.np.arange(len(sets)))
+        real = [len(jaccard.np.setxor1d(one, other)) for other in sets]
+        assert all(a <= r for a, r in zip(apart, real)) and apart[i] == 0
+    assert sketches.apart(2, jaccard.np.array([3, 6])).tolist()[0] > 3_000 > 100 >= sketches.apart(2, jaccard.np.array([6]))[0]
+
+
 def test_one_of_each_group_stays(spark):
     text = "a b c d e f g"
     rows = [(3, text, 1), (2, text, 2), (2, text, 2), (4, "", 3), (5, None, 4), (None, text, 5), (6, "other words here", 6)]
