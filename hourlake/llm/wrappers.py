@@ -48,6 +48,9 @@ _BOILERPLATE_NAMES = re.compile(
     re.IGNORECASE,
 )
 _ARTICLES = ("article", "main")
+#: Headings carry ids to link to, which say what they are about, not what they are.
+_HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
+_IN_ARTICLE_HEADER = re.compile(r"(?<![^\s_-])header(?![^\s_-])", re.IGNORECASE)
 #: Elements that hold a piece of an article, not the article.
 _PARTS = set("p h1 h2 h3 h4 h5 h6 li dd dt td th tr pre blockquote figcaption".split())
 
@@ -116,10 +119,12 @@ def blocks_of(page: str) -> tuple[list[str], list[Block]]:
         named = " ".join(filter(None, (x for m in _NAMED.findall(match[3]) for x in m)))
         token = f"{name}.{named}" if named else name
         # The words around an article may carry any class; its own element never counts.
-        plain = name in _ARTICLES or name in ("html", "body")
-        element = Element(name, token, name in _BOILERPLATE or not plain and bool(_BOILERPLATE_NAMES.search(named)))
-        if name == "header" and any(e.name in _ARTICLES for e in stack):
-            element.boilerplate = bool(_BOILERPLATE_NAMES.search(named))
+        plain = name in _ARTICLES or name in _HEADINGS or name in ("html", "body")
+        inside = any(e.name in _ARTICLES for e in stack)
+        # An article's own header has its title.
+        words = _IN_ARTICLE_HEADER.sub("", named) if inside else named
+        by_name = not plain and bool(_BOILERPLATE_NAMES.search(words))
+        element = Element(name, token, by_name or name in _BOILERPLATE and not (inside and name == "header"))
         stream.append(token)
         if name in _RAW and not match[3].endswith("/"):
             end = re.compile(f"</{name}\\s*>", re.IGNORECASE).search(page, at)

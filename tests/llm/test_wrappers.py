@@ -34,6 +34,13 @@ def test_articles(spark):
     assert found[7] == "unclosed <b"
 
 
+def test_headers_and_headings_of_an_article_stay():
+    page = """<header>Site</header><div class="page-header">Top</div><article><header class="entry"><p>Kicker</p></header>
+    <div class="post-header"><h1>Title</h1></div><h2 id="related-work">Related work</h2><p>Text</p>
+    <div class="related"><h2>Read on</h2></div><div class="header-ad">Buy</div></article>"""
+    assert [b.text() for b in blocks_of(page)[1] if not b.boilerplate] == ["Kicker", "Title", "Related work", "Text"]
+
+
 def test_empty_table(spark):
     assert texts(spark, []) == {}
 
