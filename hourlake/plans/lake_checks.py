@@ -12,8 +12,11 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hourlake.functions.json import json_object
 from hourlake.operators import validation
-from hourlake.session import use_utc
+from hourlake.operators.events import derive_time_columns, flatten_events, stamp_extracted_at
+from hourlake.schemas import RAW_EVENT
+from hourlake.session import new_work_dir, use_utc
 from hourlake.sources import lake
 from hourlake.sources.tables import read_table
 
@@ -91,9 +94,30 @@ FROM j GROUP BY slot_date
 """
 
 
-def validate_archive_lines(spark: SparkSession, tables: str) -> DataFrame:
-    """Every archive line that would stop staging, with the first reason."""
-    return validation.bad_lines(read_table(spark, tables, "archive_lines"))
+def quarantine_archive_lines(lines: DataFrame, folder: str, run_ts=None) -> tuple[DataFrame, DataFrame]:
+    """Set aside the lines that would stop staging, and stage the others.
+
+    Both kinds are written to the folder in one pass, and read back from there, so that
+    what is staged is exactly what was not set aside.  Returns the quarantine (``file_path``,
+    ``line_no``, ``reason`` and the ``line``, to mend it) and the staged events, which keep
+    ``file_path`` and ``line_no``.  Blank lines are dropped.
+    """
+    spark = use_utc(lines.sparkSession)
+    judged = validation.judge_lines(lines).where(~validation.is_blank(F.col("line")))
+    judged = judged.select("file_path", "line_no", "reason", "line", F.col("reason").isNotNull().alias("bad"))
+    judged.write.mode("overwrite").partitionBy("bad").parquet(folder)
+    judged = spark.read.schema(judged.schema).parquet(folder)
+    event = json_object(F.col("line"), RAW_EVENT)
+    good = judged.where("not bad").select("file_path", "line_no", event.alias("event")).select("file_path", "line_no", "event.*")
+    staged = derive_time_columns(flatten_events(good, keep=("file_path", "line_no")))
+    return judged.where("bad").drop("bad"), stamp_extracted_at(staged, run_ts)
+
+
+def validate_archive_lines(spark: SparkSession, tables: str, folder: str | None = None) -> DataFrame:
+    """Every archive line that would stop staging, with the first reason, from the quarantine."""
+    lines = read_table(spark, tables, "archive_lines")
+    bad, _ = quarantine_archive_lines(lines, folder or new_work_dir(spark, "quarantine"))
+    return bad.drop("line")
 
 
 VALIDATE_ARCHIVE_LINES_SQL = r"""
