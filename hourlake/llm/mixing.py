@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from hourlake.llm.scratch import stored
 
@@ -59,6 +59,34 @@ def _deal(blocks: DataFrame, depth: int, seed: int) -> DataFrame:
     return dealt
 
 
+def _with_ends(drawn: DataFrame, rows: DataFrame) -> DataFrame:
+    """The draws of each block; where a quota ends inside it, with the last ``end`` taken.
+
+    ``end`` is null if the whole block is taken.  A block that gives nothing has no draw.
+    """
+    cut = drawn.where("left < block_size").select("source", "block", "turn", "left")
+    same = F.col("r.source").eqNullSafe(F.col("c.source")) & (F.col("r.block") == F.col("c.block"))
+    alike = (
+        rows.alias("r").join(cut.alias("c"), same)
+        .groupBy("c.source", "c.block", "turn", "left", "chance", "size")
+        .agg((F.count("*") * F.col("size")).alias("words"))
+    )
+    order = Window.partitionBy("source", "block", "turn").orderBy("chance", "size")
+    room = F.col("left") - F.coalesce(F.sum("words").over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    # What lies across the end is taken whole if that comes nearer than leaving it.
+    ends = (
+        alike.withColumn("room", room).where((F.col("room") > 0) & (2 * F.col("room") >= F.col("words")))
+        .groupBy("source", "block", "turn").agg(F.max(F.struct("chance", "size")).alias("end"))
+    )
+    match = F.col("a.source").eqNullSafe(F.col("e.source")) & (F.col("a.block") == F.col("e.block"))
+    return (
+        drawn.alias("a").join(ends.alias("e"), match & (F.col("a.turn") == F.col("e.turn")), "left")
+        .where("end is not null or left >= block_size")
+        .groupBy("a.source", "a.block")
+        .agg(F.sort_array(F.collect_list(F.struct("a.turn", "shard", "end"))).alias("draws"))
+    )
+
+
 def mix_sources(
     docs: DataFrame,
     weights: tuple[float, ...] = (5, 2, 1),
@@ -77,9 +105,10 @@ def mix_sources(
     (repeats counted) and ``copies``, an array of ``words``, ``shard`` and ``place``
     in the shard's order for each time it is taken.  There are two shards, or the
     next power of two that keeps them near ``words_per_shard``.
-    Documents are taken whole, so a source comes within half a document of its quota.  A null text has no words;
-    null is a source of its own; repeated rows count each.  The same input gives
-    the same mix.
+    Documents are taken whole, so a source comes within half a document of its quota.
+    A null text has no words; null is a source of its own.  Repeated rows count each,
+    but those with the same id and text are taken or left together.  The same input
+    gives the same mix.
     """
     size = F.coalesce(F.regexp_count(text_column, F.lit(WORD)), F.lit(0)).cast("long")
     sized = docs.select(
@@ -88,51 +117,44 @@ def mix_sources(
         size.alias("size"),
         F.xxhash64(F.lit(seed), id_column, text_column).alias("chance"),
     )
-    sizes = sized.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("documents"))
+    # All decisions are made on these narrow rows; texts move once, to their shards.
+    narrow = stored(sized.select("source", "size", "chance"), "sizes")
+    sizes = narrow.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("documents"))
     targets = stored(source_targets(sizes, weights, share, repeats), "targets")
     total = targets.agg(F.sum("target")).first()[0] or 0
     depth = max(1, math.ceil(math.log2(max(1, total / words_per_shard))))
 
-    same_source = F.col("s.source").eqNullSafe(F.col("t.source"))
-    block = F.pmod(F.shiftright("chance", 8), F.ceil(F.col("documents") / DOCUMENTS_PER_BLOCK))
-    blocked = (
-        sized.alias("s").join(targets.alias("t"), same_source).drop(F.col("t.source")).withColumn("block", block)
-    )
-    sums = stored(
-        blocked.groupBy("source", "block", "source_size", "target").agg(F.sum("size").alias("block_size")), "blocks"
-    )
+    def in_blocks(rows: DataFrame) -> DataFrame:
+        block = F.pmod(F.shiftright("chance", 8), F.ceil(F.col("documents") / DOCUMENTS_PER_BLOCK))
+        same_source = F.col("s.source").eqNullSafe(F.col("t.source"))
+        return rows.alias("s").join(targets.alias("t"), same_source).drop(F.col("t.source")).withColumn("block", block)
 
+    sums = (
+        in_blocks(narrow)
+        .groupBy("source", "block", "source_size", "target")
+        .agg(F.sum("size").alias("block_size"))
+    )
     earlier = Window.partitionBy("source").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     placed = sums.withColumn("block_before", F.coalesce(F.sum("block_size").over(earlier), F.lit(0)))
     turns = placed.select("*", F.explode(F.sequence(F.lit(0), F.lit(repeats - 1))).alias("turn"))
     quota = F.least("source_size", F.round("target").cast("long") - F.col("turn") * F.col("source_size"))
-    drawn = _deal(turns.withColumn("quota", quota).where("quota > block_before"), depth, seed)
-    draws = drawn.groupBy("source", "block", "block_before").agg(
-        F.sort_array(F.collect_list(F.struct("turn", "quota", "shard"))).alias("draws")
-    )
+    left = turns.withColumn("left", quota - F.col("block_before")).where("left > 0")
+    drawn = stored(_deal(left, depth, seed), "drawn")
+    draws = stored(_with_ends(drawn, in_blocks(narrow)), "draws")
 
-    inside = (
-        Window.partitionBy("source", "block").orderBy("chance", "size").rowsBetween(Window.unboundedPreceding, -1)
-    )
-    within = blocked.withColumn("within", F.coalesce(F.sum("size").over(inside), F.lit(0)))
     same_block = F.col("d.source").eqNullSafe(F.col("b.source")) & (F.col("d.block") == F.col("b.block"))
-
-    def copy(draw: Column) -> Column:
-        # The document at the end of the quota is taken whole if that comes nearer than leaving it.
-        left = draw["quota"] - F.col("block_before") - F.col("within")
-        return F.struct(
-            F.when((left > 0) & (2 * left >= F.col("size")), F.col("size")).otherwise(0).alias("words"),
-            draw["shard"].alias("shard"),
-            F.xxhash64(F.lit(seed), draw["turn"], "chance").alias("place"),
-        )
-
-    copies = F.filter(F.transform("draws", copy), lambda c: c["words"] > 0)
+    taken = F.filter(
+        "draws", lambda d: (F.col("size") > 0) & (d["end"].isNull() | (F.struct("chance", "size") <= d["end"]))
+    )
+    copies = F.transform(taken, lambda d: F.struct(
+        F.col("size").alias("words"), d["shard"].alias("shard"), F.xxhash64(F.lit(seed), d["turn"], "chance").alias("place")
+    ))
     none = F.array().cast("array<struct<words:bigint,shard:int,place:bigint>>")
     return (
-        within.alias("d")
+        in_blocks(sized).alias("d")
         .join(draws.alias("b"), same_block, "left")
         .withColumn("copies", F.coalesce(copies, none))
-        .withColumn("taken", F.aggregate("copies", F.lit(0).cast("long"), lambda s, c: s + c["words"]))
+        .withColumn("taken", F.size("copies") * F.col("size"))
         .select("document", "size", "source_size", "target", "taken", "copies")
     )
 

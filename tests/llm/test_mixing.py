@@ -51,6 +51,19 @@ def test_targets_and_takings(spark):
     assert sorted(map(str, rows)) == sorted(map(str, mix_sources(docs).collect()))
 
 
+def test_repeated_rows_go_together(spark):
+    rows = [(i // 5, f"{i // 5} " * 4, "a") for i in range(500)] + [(i, "x " * 40, "b") for i in range(100)]
+    mixed = mix_sources(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+    taken, target, alike = {}, {}, {}
+    for r in mixed:
+        taken[r.document.source] = taken.get(r.document.source, 0) + r.taken
+        target[r.document.source] = r.target
+        alike.setdefault(r.document, set()).add(r.taken)
+    assert all(len(found) == 1 for found in alike.values())
+    assert abs(taken["a"] - target["a"]) <= 10.5  # half of five rows of four words
+    assert abs(taken["b"] - target["b"]) <= 20.5
+
+
 def test_documents_of_the_mix(spark):
     docs = documents(spark)
     mixed = mix_sources(docs)
