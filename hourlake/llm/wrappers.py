@@ -2,15 +2,16 @@
 
 Pages of one host mostly come from one template.  Their tag streams are aligned one
 after another into a union-free regular expression: runs that repeat become repeated
-groups, what some pages lack becomes optional, and texts become slots.  The finished
-wrapper tells which element holds the host's articles; that element's blocks are
-taken from every page, without the boilerplate inside it.
+groups, what some pages lack becomes optional, texts that vary become slots, and texts
+that are the same on all of a host's pages stay literals.  What fills a wrapper's slots
+inside the element that holds the host's articles is the main text; literals belong to
+the template.  Names of tags and classes tell the rest of the boilerplate, and all of it
+on hosts with few pages.
 """
 
 from __future__ import annotations
 
 import html
-import json
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass, field
@@ -18,13 +19,18 @@ from difflib import SequenceMatcher
 
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window, functions as F
+import xxhash
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from hourlake.llm.scratch import stored
 from hourlake.llm.text import pieces
 
-#: Different page structures of a host that its wrapper is inferred from, the most
-#: frequent first.  All pages are extracted.
-STRUCTURES = 200
+#: Different pages that a host needs before texts count as literals of its template,
+#: and the share of these pages that must have such a text.
+LITERAL_PAGES = 10
+LITERAL_SHARE = 0.9
+#: Parts in which a host's page structures are aligned before these are aligned.
+PARTS_PER_HOST = 64
 #: Share of a host's text that the article's element must hold.
 MAIN_SHARE = 0.8
 
@@ -117,7 +123,9 @@ def blocks_of(page: str) -> tuple[list[str], list[Block]]:
         if stack and stack[-1].name == "p" or stack and stack[-1].name == name == "li":
             stream.append(f"/{stack.pop().name}")
         named = " ".join(filter(None, (x for m in _NAMED.findall(match[3]) for x in m)))
-        token = f"{name}.{named}" if named else name
+        # Numbers in names mostly number the pages.
+        kind = " ".join(re.sub(r"\d+", "", named).split())
+        token = f"{name}.{kind}" if kind else name
         # The words around an article may carry any class; its own element never counts.
         plain = name in _ARTICLES or name in _HEADINGS or name in ("html", "body")
         inside = any(e.name in _ARTICLES for e in stack)
@@ -155,103 +163,146 @@ def fold(stream: list[str]) -> list[str]:
     return out
 
 
-def align(wrapper: list[tuple[str, bool]], page: list[str]) -> list[tuple[str, bool]]:
-    """Merge a page's folded stream into a wrapper of tokens, each optional or not.
+def text_key(text: str) -> str:
+    """A literal's token in a wrapper."""
+    return f"={xxhash.xxh3_64_hexdigest(text)}"
 
-    Tokens in both keep their state; what only one of them has becomes optional.
+
+def outline(stream: list[str], blocks: list[Block], literals: set[str]) -> list[str]:
+    """A page's folded stream with its literals; text parts in a row are one repeated slot."""
+    out: list[str] = []
+    texts = iter(blocks)
+    for token in stream:
+        if token == "#":
+            block = next(texts)
+            key = text_key(block.text()) if literals else ""
+            token = key if key in literals else "#"
+            if out[-1:] == ["#"] == [token]:
+                continue
+        elif token.removeprefix("/").split(".")[0] in _PARTS:
+            continue
+        out.append(token)
+    return fold(out)
+
+
+def align(wrapper: list[tuple[str, bool]], other: list[tuple[str, bool]]) -> list[tuple[str, bool]]:
+    """Merge two wrappers of tokens, each optional or not.
+
+    A token in both is optional if it is in either; what only one of them has becomes optional.
     """
     merged: list[tuple[str, bool]] = []
-    matcher = SequenceMatcher(None, [t for t, _ in wrapper], page, autojunk=False)
+    matcher = SequenceMatcher(None, [t for t, _ in wrapper], [t for t, _ in other], autojunk=False)
     for kind, a, b, c, d in matcher.get_opcodes():
         if kind == "equal":
-            merged += wrapper[a:b]
+            merged += [(t, one or two) for (t, one), (_, two) in zip(wrapper[a:b], other[c:d])]
         else:
-            merged += [(t, True) for t, _ in wrapper[a:b]] + [(t, True) for t in page[c:d]]
+            merged += [(t, True) for t, _ in wrapper[a:b] + other[c:d]]
     return merged
 
 
-def article_element(wrapper: list[tuple[str, bool]], lengths: dict[str, int]) -> str | None:
-    """The token of the element that holds the articles of a wrapper's pages.
-
-    An ``article`` or ``main`` element if the template has one, else the innermost
-    element with most of the text; None if there is no text.
-    """
-    tokens = [t for t, _ in wrapper]
-    for name in _ARTICLES:
-        for token in tokens:
-            if token.split(".")[0] == name and lengths.get(token):
-                return token
-    total = max(lengths.values(), default=0)
-    whole = [t for t in tokens if t.split(".")[0] not in _PARTS]
-    large = [t for t in whole if lengths.get(t, 0) >= MAIN_SHARE * total > 0]
-    return large[-1] if large else None
-
-
-def text_lengths(blocks: list[Block]) -> dict[str, int]:
-    """Characters outside boilerplate within each element, by token."""
+def text_lengths(blocks: list[Block], literals: set[str]) -> dict[str, int]:
+    """Characters of content within each element, by token."""
     lengths: dict[str, int] = {}
     for block in blocks:
-        if not block.boilerplate:
+        if not block.boilerplate and not (literals and text_key(block.text()) in literals):
             size = sum(map(len, block.parts))
             for token in set(block.path):
                 lengths[token] = lengths.get(token, 0) + size
     return lengths
 
 
-def main_text(blocks: list[Block], element: str | None) -> str:
-    """The article's blocks, one to a line; without a known element, all but boilerplate."""
+def main_text(blocks: list[Block], element: str | None, literals: set[str]) -> str:
+    """The article's blocks, one to a line.
+
+    Pages without the host's element give their own article element, else all but
+    boilerplate.  A page with nothing but literals keeps them.
+    """
     plain = [b for b in blocks if not b.boilerplate]
-    inside = [b for b in plain if element in b.path]
-    return "\n".join(filter(None, (b.text() for b in inside or plain)))
+    varying = [b for b in plain if text_key(b.text()) not in literals] if literals else plain
+    content = varying or plain
+    inside = [b for b in content if element in b.path]
+    own = inside or [b for b in content if any(t.split(".")[0] in _ARTICLES for t in b.path)]
+    return "\n".join(filter(None, (b.text() for b in own or content)))
 
 
-def _structures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in pieces(batches, "html"):
-        found: dict[tuple[str, str], list] = {}
+        rows = set()
         for host, page in zip(batch.column("host").to_pylist(), batch.column("html").to_pylist()):
+            found = {text_key(b.text()) for b in blocks_of(page)[1] if not b.boilerplate}
+            key = xxhash.xxh3_64_intdigest("".join(sorted(found))) >> 1
+            rows.update((host, key, text) for text in found | {""})
+        yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], ["host", "page", "text"])
+
+
+def template_texts(pages: DataFrame) -> DataFrame:
+    """``host`` and ``literals``, the texts that nearly all its different pages have."""
+    found = pages.mapInArrow(_texts, "host string, page long, text string")
+    counts = found.groupBy("host", "text").agg(F.count_distinct("page").alias("pages"))
+    common = stored(counts.where(F.col("pages") >= LITERAL_PAGES), "texts")
+    totals = common.where("text = ''").select("host", F.col("pages").alias("all_pages"))
+    literal = (F.col("text") != "") & (F.col("pages") >= LITERAL_SHARE * F.col("all_pages"))
+    return common.join(totals, "host").where(literal).groupBy("host").agg(F.collect_list("text").alias("literals"))
+
+
+def _outlines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in pieces(batches, "html"):
+        found: dict[tuple[str, str, str], int] = {}
+        for host, page, known in zip(*(batch.column(c).to_pylist() for c in ("host", "html", "literals"))):
             stream, blocks = blocks_of(page)
-            entry = found.setdefault((host, "\n".join(fold(stream))), [0, {}])
-            entry[0] += 1
-            for token, size in text_lengths(blocks).items():
-                entry[1][token] = entry[1].get(token, 0) + size
-        hosts, structures = zip(*found)
-        counts, lengths = zip(*found.values())
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(hosts), pa.array(structures), pa.array(counts, pa.int64()), pa.array(map(json.dumps, lengths))],
-            ["host", "structure", "pages", "lengths"],
-        )
+            literals = set(known or ())
+            key = (host, "structure", "\n".join(outline(stream, blocks, literals)))
+            found[key] = found.get(key, 0) + 1
+            for token, size in text_lengths(blocks, literals).items():
+                found[host, "length", token] = found.get((host, "length", token), 0) + size
+        columns = [*zip(*found), list(found.values())]
+        yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["host", "kind", "value", "n"])
 
 
-def _infer(group: pd.DataFrame) -> pd.DataFrame:
+def _merge(group: pd.DataFrame) -> pd.DataFrame:
     wrapper: list[tuple[str, bool]] = []
-    lengths: dict[str, int] = {}
-    for row in group.sort_values(["pages", "structure"], ascending=[False, True]).itertuples():
-        page = row.structure.split("\n")
-        wrapper = align(wrapper, page) if wrapper else [(t, False) for t in page]
-        for token, size in json.loads(row.lengths).items():
-            lengths[token] = lengths.get(token, 0) + size
-    expression = " ".join(f"({t})?" if optional else t for t, optional in wrapper)
-    return pd.DataFrame({"host": [group["host"].iloc[0]], "wrapper": [expression], "element": [article_element(wrapper, lengths)]})
+    rows = [(-n, list(zip(tokens, optional))) for n, tokens, optional in zip(group["n"], group["tokens"], group["optional"])]
+    for _, page in sorted(rows):
+        wrapper = align(wrapper, page) if wrapper else page
+    tokens, optional = map(list, zip(*wrapper)) if wrapper else ([], [])
+    return pd.DataFrame({"host": [group["host"].iloc[0]], "n": [group["n"].sum()], "tokens": [tokens], "optional": [optional]})
 
 
 def infer_wrappers(pages: DataFrame) -> DataFrame:
-    """``host``, ``wrapper`` (the expression) and ``element`` (holding the articles).
+    """One row per host: its wrapper and the element that holds its articles.
 
-    ``pages`` has ``host`` and ``html``, neither null.
+    ``pages`` has ``host``, ``html`` and ``literals``.  The wrapper is in ``tokens`` and
+    ``optional``, of the same length; ``element`` is an ``article`` or ``main`` element if
+    the template has one, else the innermost element with most of the text, or null.
     """
-    found = pages.mapInArrow(_structures, "host string, structure string, pages long, lengths string")
-    counted = found.groupBy("host", "structure").agg(F.sum("pages").alias("pages"), F.max("lengths").alias("lengths"))
-    place = F.row_number().over(Window.partitionBy("host").orderBy(F.desc("pages"), "structure"))
-    top = counted.withColumn("place", place).where(F.col("place") <= STRUCTURES).drop("place")
-    return top.groupBy("host").applyInPandas(_infer, "host string, wrapper string, element string")
+    found = pages.mapInArrow(_outlines, "host string, kind string, value string, n long")
+    counted = stored(found.groupBy("host", "kind", "value").agg(F.sum("n").alias("n")), "outlines")
+
+    tokens = F.split("value", "\n")
+    structures = counted.where("kind = 'structure'").select(
+        "host", "n", tokens.alias("tokens"), F.array_repeat(F.lit(False), F.size(tokens)).alias("optional"),
+        F.pmod(F.xxhash64("value"), F.lit(PARTS_PER_HOST)).alias("part"),
+    )
+    schema = "host string, n long, tokens array<string>, optional array<boolean>"
+    wrappers = structures.groupBy("host", "part").applyInPandas(_merge, schema).groupBy("host").applyInPandas(_merge, schema)
+
+    lengths = counted.where("kind = 'length' and n > 0").withColumn("name", F.substring_index("value", ".", 1))
+    totals = lengths.groupBy("host").agg((F.max("n") * MAIN_SHARE).alias("most"))
+    rank = F.when(F.col("name") == _ARTICLES[0], 2).when(F.col("name") == _ARTICLES[1], 1)
+    large = ~F.col("name").isin(*_PARTS) & (F.col("n") >= F.col("most"))
+    elements = lengths.join(totals, "host").groupBy("host").agg(
+        F.max(F.when(rank.isNotNull(), F.struct(rank.alias("rank"), "n", "value")))["value"].alias("article"),
+        F.collect_list(F.when(large, F.col("value"))).alias("large"),
+    )
+    places = F.transform("large", lambda e: F.struct(F.array_position("tokens", e).alias("place"), e.alias("element")))
+    element = F.coalesce("article", F.array_max(places)["element"])
+    return wrappers.join(elements, "host", "left").select("host", "tokens", "optional", element.alias("element"))
 
 
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in pieces(batches, "html"):
-        texts = [
-            main_text(blocks_of(page)[1], element)
-            for page, element in zip(batch.column("html").to_pylist(), batch.column("element").to_pylist())
-        ]
+        columns = (batch.column(c).to_pylist() for c in ("html", "element", "literals"))
+        texts = [main_text(blocks_of(page)[1], element, set(known or ())) for page, element, known in zip(*columns)]
         yield pa.RecordBatch.from_arrays(
             [batch.column("page_id"), batch.column("url"), pa.array(texts, pa.string())], ["page_id", "url", "text"]
         )
@@ -266,7 +317,11 @@ def extract_articles(pages: DataFrame) -> DataFrame:
     """
     host = F.coalesce(F.lower(F.regexp_extract("url", r"^[a-zA-Z][a-zA-Z0-9+.-]*://([^/?#]*)", 1)), F.lit(""))
     known = pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("html"), host.alias("host"))
-    wrappers = infer_wrappers(known.select("host", "html")).select("host", "element")
+    literals = stored(template_texts(known.select("host", "html")), "literals")
+    inferred = infer_wrappers(known.select("host", "html").join(literals, "host", "left"))
+    wrappers = stored(
+        inferred.select("host", "element", F.filter("tokens", lambda t: t.startswith("=")).alias("literals")), "wrappers"
+    )
     kind = pages.schema["page_id"].dataType.simpleString()
     return known.join(wrappers, "host", "left").mapInArrow(_extract, f"page_id {kind}, url string, text string")
 

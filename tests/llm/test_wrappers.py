@@ -41,6 +41,35 @@ def test_headers_and_headings_of_an_article_stay():
     assert [b.text() for b in blocks_of(page)[1] if not b.boilerplate] == ["Kicker", "Title", "Related work", "Text"]
 
 
+def test_texts_of_the_template_go(spark):
+    framed = """<div class="top"><b>All the news</b></div><article><h1>Title {0}</h1><p>Text {0}</p><p>Shared by two</p>
+    <p>Subscribe now to our letters!</p></article>"""
+    plain = "<div><p>A slogan</p></div><div class='text'><p>Words {0} " + "and more " * 20 + "</p></div><p>All rights reserved</p>"
+    rows = [(i, f"http://framed.example/{i}", framed.format(i).replace("Shared by two", f"Part {i // 2}")) for i in range(30)]
+    rows += [(100 + i, f"http://plain.example/{i}", plain.format(i)) for i in range(30)]
+    # Copies of one page say nothing about the template.
+    rows += [(200 + i, "http://copies.example/", "<article><p>Always the same</p></article>") for i in range(30)]
+    found = texts(spark, rows)
+    for i in range(30):
+        assert found[i] == f"Title {i}\nText {i}\nPart {i // 2}"
+        assert found[100 + i] == f"Words {i} " + ("and more " * 20).strip()
+        assert found[200 + i] == "Always the same"
+
+
+def test_every_structure_shapes_the_wrapper(spark):
+    """Long articles differ in structure from each other; short lists are all alike."""
+    article = "<div class='story'>{0}</div><div class='teaser'><p>Read {1}</p></div>"
+    rows = [
+        (i, f"http://a.example/{i}", article.format("".join(f"<div class='{'abcdefgh'[j % 8]}{'x' * (i >> j & 1)}'>Part {i} {j} of a long story</div>" for j in range(9)), i))
+        for i in range(300)
+    ]
+    rows += [(1000 + i, f"http://a.example/l{i}", f"<div class='teaser'><p>List {i}</p></div>") for i in range(50)]
+    found = texts(spark, rows)
+    for i in range(300):
+        assert found[i] == "\n".join(f"Part {i} {j} of a long story" for j in range(9))
+    assert found[1007] == "List 7"
+
+
 def test_empty_table(spark):
     assert texts(spark, []) == {}
 
@@ -52,5 +81,5 @@ def test_repeats_fold_into_groups():
 
 def test_what_some_pages_lack_is_optional():
     wrapper = [(t, False) for t in ["h1", "#", "/h1", "p", "#", "/p"]]
-    merged = align(wrapper, ["h1", "#", "/h1", "hr", "p", "#", "/p"])
+    merged = align(wrapper, [(t, False) for t in ["h1", "#", "/h1", "hr", "p", "#", "/p"]])
     assert merged == [("h1", False), ("#", False), ("/h1", False), ("hr", True), ("p", False), ("#", False), ("/p", False)]
