@@ -1,4 +1,4 @@
-"""What became of repositories, pull requests and contributors over time.
+"""What became of repositories, pull requests and contributors over time, and whom projects rest on.
 
 All reports start from the current events: one row per event id, the copy read last,
 with its event time.  Rows without an event time are left out.
@@ -9,11 +9,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from hourlake.functions.engagement import pct_half_up
-from hourlake.functions.time import parse_event_time, utc_date
+from hourlake.functions.engagement import is_engagement, pct_half_up
+from hourlake.functions.time import parse_event_time, utc_date, utc_hour
 from hourlake.operators.events import READ_POSITION
 from hourlake.operators.medians import exact_medians
-from hourlake.plans.activity import CURRENT_SQL, current_events
+from hourlake.plans.activity import CURRENT_SQL, ENGAGEMENT_IN_SQL, current_events
 from hourlake.session import use_utc
 from hourlake.sources.tables import read_table
 
@@ -207,3 +207,85 @@ SELECT actor_id, repo_id, week AS week_start, login, repo_name, events, event_ti
 FROM w WHERE place = 1 AND week < (SELECT max(week) FROM e)
   AND (actor_id, repo_id, week + 7) NOT IN (SELECT (actor_id, repo_id, week) FROM e)
 """
+
+
+def repository_bus_factor(spark: SparkSession, tables: str) -> DataFrame:
+    """Per repository, the smallest number of actors who made half of its pushes.
+
+    Actors with equally many pushes are counted together, so that ranking the actors of
+    a repository takes a row per number of pushes, however many actors it has.
+    """
+    columns = {"type": F.col("type"), "repo_id": F.col("repo.id"), "actor_id": F.col("actor.id")}
+    pushes = _timed_events(spark, tables, columns).where("type = 'PushEvent' and repo_id is not null and actor_id is not null")
+    per_actor = pushes.groupBy("repo_id", "actor_id").agg(F.count(F.lit(1)).alias("each"))
+    levels = per_actor.groupBy("repo_id", "each").agg(F.count(F.lit(1)).alias("actors"))
+    repository = Window.partitionBy("repo_id")
+    busier = repository.orderBy(F.desc("each")).rowsBetween(Window.unboundedPreceding, -1)
+    made = lambda column, window: F.coalesce(F.sum(column).over(window), F.lit(0))
+    ranked = levels.withColumn("total", F.col("each") * F.col("actors")).select(
+        "*", made("total", repository).alias("pushes"), made("total", busier).alias("before"), made("actors", busier).alias("actors_before")
+    )
+    # Actors of this level that it takes to reach half, if half is reached within it.
+    missing = F.col("pushes") - 2 * F.col("before")
+    needed = F.ceil(missing / (2 * F.col("each")))
+    reached = (missing > 0) & (needed <= F.col("actors"))
+    return ranked.groupBy("repo_id", "pushes").agg(
+        F.sum("actors").alias("pushers"),
+        F.min(F.when(reached, F.col("actors_before") + needed)).alias("bus_factor"),
+        F.max("each").alias("top"),
+    ).select("repo_id", "pushes", "pushers", "bus_factor", pct_half_up(F.col("top"), F.col("pushes")).alias("top_pusher_pct"))
+
+
+REPOSITORY_BUS_FACTOR_SQL = f"""{_EVENTS_SQL},
+a AS (SELECT repo.id AS repo_id, actor.id AS actor_id, count(*) AS n FROM ev
+      WHERE type = 'PushEvent' AND repo.id IS NOT NULL AND actor.id IS NOT NULL GROUP BY 1, 2),
+r AS (SELECT *, row_number() OVER w AS place, sum(n) OVER w AS so_far, sum(n) OVER (PARTITION BY repo_id) AS pushes
+      FROM a WINDOW w AS (PARTITION BY repo_id ORDER BY n DESC, actor_id ROWS UNBOUNDED PRECEDING))
+SELECT repo_id, pushes::BIGINT AS pushes, count(*) AS pushers,
+       min(place) FILTER (WHERE 2 * so_far >= pushes) AS bus_factor,
+       ((max(n) * 20000 + pushes) // (2 * pushes))::DOUBLE / 100 AS top_pusher_pct
+FROM r GROUP BY repo_id, pushes
+"""
+
+
+def activity_by_actor_clock(spark: SparkSession, tables: str, quiet_hours: int = 8) -> DataFrame:
+    """Hourly activity with each actor's hours counted from the start of their quiet time.
+
+    The quiet time is the ``quiet_hours`` in a row with the fewest of an actor's events on
+    odd days of the month (the earliest UTC hour of equal ones); only events on even days
+    are counted, so the pattern does not prove itself.  Actors without events on odd days
+    are left out.
+    """
+    columns = {"type": F.col("type"), "actor_id": F.col("actor.id")}
+    events = _timed_events(spark, tables, columns).where("actor_id is not null")
+    odd = F.day(utc_date(F.col("event_time"))) % 2 == 1
+    hourly = events.groupBy("actor_id", utc_hour(F.col("event_time")).alias("hour")).agg(
+        F.count_if(odd).alias("odd"), F.count_if(~odd).alias("events"),
+        F.count_if(~odd & is_engagement(F.col("type"))).alias("engagement_events"),
+    )
+    # At most 24 rows an actor.
+    actors = hourly.groupBy("actor_id").agg(F.collect_list(F.struct("hour", "odd", "events", "engagement_events")).alias("hours"))
+
+    def within(start: Column) -> Column:
+        quiet = F.filter("hours", lambda h: F.pmod(h["hour"] - start, F.lit(24)) < quiet_hours)
+        return F.aggregate(quiet, F.lit(0).cast("long"), lambda total, h: total + h["odd"])
+
+    starts = F.transform(F.sequence(F.lit(0), F.lit(23)), lambda h: F.named_struct(F.lit("odd"), within(h), F.lit("start"), h))
+    known = actors.where(F.exists("hours", lambda h: h["odd"] > 0))
+    own = known.select(F.array_min(starts)["start"].alias("start"), F.inline("hours")).where("events > 0")
+    # An actor has one row for each of their hours, so rows count actors.
+    return own.groupBy(F.pmod(F.col("hour") - F.col("start"), F.lit(24)).cast("long").alias("own_hour")).agg(
+        F.sum("events").alias("events"), F.sum("engagement_events").alias("engagement_events"), F.count(F.lit(1)).alias("active_actors")
+    )
+
+
+ACTIVITY_BY_ACTOR_CLOCK_SQL = f"""{_EVENTS_SQL},
+e AS (SELECT actor.id AS actor_id, type, hour(event_time AT TIME ZONE 'UTC') AS h, day(event_time AT TIME ZONE 'UTC') % 2 = 1 AS odd
+      FROM ev WHERE actor.id IS NOT NULL),
+q AS (SELECT actor_id, start, count(*) FILTER (WHERE (h - start + 24) % 24 < 8) AS n
+      FROM e, range(24) AS r(start) WHERE odd GROUP BY 1, 2),
+s AS (SELECT actor_id, start FROM q QUALIFY row_number() OVER (PARTITION BY actor_id ORDER BY n, start) = 1)
+SELECT ((h - start + 24) % 24)::BIGINT AS own_hour, count(*) AS events,
+       count(*) FILTER (WHERE type IN {ENGAGEMENT_IN_SQL}) AS engagement_events, count(DISTINCT actor_id) AS active_actors
+FROM e JOIN s USING (actor_id) WHERE NOT odd GROUP BY 1
+"""

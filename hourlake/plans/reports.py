@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hourlake.functions.engagement import engagement_count, type_counts
+from hourlake.functions.engagement import engagement_count, pct_half_up, type_counts
 from hourlake.functions.time import utc_date, utc_hour
 from hourlake.operators import engagement as eng
 from hourlake.operators.events import filter_event_dates
@@ -266,6 +266,24 @@ def weekday_hour_distribution(spark: SparkSession, tables: str) -> DataFrame:
     ).agg(F.count(F.lit(1)).alias("total_events"), engagement_count(F.col("type")))
 
 
+WEEKLY_ENGAGEMENT_TREND_SQL = f"""
+WITH stats AS (
+  SELECT repo_name, date_trunc('week', created_at AT TIME ZONE 'UTC')::DATE AS week_start, count(*) AS total_events,
+         count(*) FILTER (WHERE type IN ('PullRequestEvent', 'IssuesEvent', 'IssueCommentEvent',
+                                         'PullRequestReviewCommentEvent')) AS engagement_events
+  FROM core_events WHERE created_at IS NOT NULL GROUP BY 1, 2)
+SELECT *, {_PCT_SQL} AS engagement_pct FROM stats
+"""
+
+
+def weekly_engagement_trend(spark: SparkSession, tables: str) -> DataFrame:
+    """Events, engagement events and their share per repository and ISO week, by its Monday."""
+    events = _events(spark, tables).where(F.col("created_at").isNotNull())
+    monday = F.date_trunc("week", utc_date(F.col("created_at"))).cast("date").alias("week_start")
+    weekly = events.groupBy("repo_name", monday).agg(F.count(F.lit(1)).alias("total_events"), engagement_count(F.col("type")))
+    return weekly.withColumn("engagement_pct", pct_half_up(F.col("engagement_events"), F.col("total_events")))
+
+
 # --- daily and table-level summaries ---------------------------------------
 
 DAILY_TYPE_COUNTS_SQL = "SELECT date, type, count(*) AS events FROM core_events GROUP BY date, type"

@@ -14,6 +14,8 @@ REPORTS = [
     (histories.pull_request_turnaround, histories.PULL_REQUEST_TURNAROUND_SQL),
     (histories.contributor_retention, histories.CONTRIBUTOR_RETENTION_SQL),
     (histories.actor_repo_churn, histories.ACTOR_REPO_CHURN_SQL),
+    (histories.repository_bus_factor, histories.REPOSITORY_BUS_FACTOR_SQL),
+    (histories.activity_by_actor_clock, histories.ACTIVITY_BY_ACTOR_CLOCK_SQL),
 ]
 
 
@@ -82,3 +84,22 @@ def test_medians_of_uneven_groups(spark):
     rows = [(k, v) for k, values in groups.items() for v in [*values, None]]
     got = exact_medians(spark.createDataFrame(rows, "k int, v long"), ["k"], "v", 10).collect()
     assert {r.k: r["median"] for r in got} == {k: statistics.median(v) for k, v in groups.items()}
+
+
+def test_bus_factor_counts_the_fewest_actors(spark, tmp_path):
+    # Pushes per actor: repository 1 has 3, 1, 1, 1 (half is exactly one actor's), 2 has 2, 2, 2, 1, 1.
+    made = {1: [3, 1, 1, 1], 2: [2, 2, 2, 1, 1], 3: [1]}
+    each = [(actor, repo) for repo, counts in made.items() for actor, n in enumerate(counts) for _ in range(n)]
+    rows = [push(i, actor, repo, "a/x", "2026-01-05T10:00:00Z") for i, (actor, repo) in enumerate(each)]
+    got = histories.repository_bus_factor(spark, write_events(spark, tmp_path / "t", rows)).orderBy("repo_id").collect()
+    assert [tuple(r) for r in got] == [(1, 6, 4, 1, 50.0), (2, 8, 5, 2, 25.0), (3, 1, 1, 1, 100.0)]
+
+
+def test_actor_clock_starts_with_the_quiet_time(spark, tmp_path):
+    # Actor 1 works from 20 to 11 UTC on an odd day, so their quiet time starts at 12; actor 2 has no odd day.
+    hours = [*range(20, 24), *range(12)]
+    rows = [push(h, 1, 7, "a/x", f"2026-01-05T{h:02}:00:00Z") for h in hours]
+    rows += [push(100 + h, 1, 7, "a/x", f"2026-01-06T{h:02}:30:00Z") for h in (12, 11, 11)]
+    rows = [*{r[0]: r for r in rows}.values(), push(500, 1, 7, "a/x", "2026-01-08T11:59:59Z"), push(501, 2, 7, "a/x", "2026-01-06T05:00:00Z")]
+    got = histories.activity_by_actor_clock(spark, write_events(spark, tmp_path / "t", rows)).orderBy("own_hour").collect()
+    assert [tuple(r) for r in got] == [(0, 1, 0, 1), (23, 2, 0, 1)]

@@ -23,6 +23,7 @@ CASES = [
     (reports.hourly_engagement_report, reports.HOURLY_ENGAGEMENT_REPORT_SQL, True),
     (reports.hourly_report_by_date, reports.HOURLY_REPORT_BY_DATE_SQL, False),
     (reports.weekday_hour_distribution, reports.WEEKDAY_HOUR_DISTRIBUTION_SQL, False),
+    (reports.weekly_engagement_trend, reports.WEEKLY_ENGAGEMENT_TREND_SQL, False),
     (reports.daily_type_counts, reports.DAILY_TYPE_COUNTS_SQL, False),
     (reports.engagement_rollup, reports.ENGAGEMENT_ROLLUP_SQL, False),
     (reports.table_partition_stats, reports.TABLE_PARTITION_STATS_SQL, False),
