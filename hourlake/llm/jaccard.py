@@ -3,12 +3,16 @@
 An inverted index over rare shingles finds which sets can be similar, as in prefix
 filtering, but lists *units* of alike sets instead of single sets:
 
-* Sets with the same smallest shingle by hash form a unit (large units are split).
+* Sets with the same smallest shingle in two orders of hashes form a unit (large units
+  are split); sets that share a phrase alone seldom do.
   A shingle's index list holds one block per unit, with the bounds of its
   sets' sizes and positions; pairs of blocks whose bounds rule out the threshold are
   skipped whole, as are pairs of units that share too few shingles for their sizes.
-* Among connected units, small sketches of the sets rule out most pairs: two sets
-  differ in at least as many shingles as their sketches in bits.
+* Small sketches of the sets rule out most pairs: two sets differ in at least as many
+  shingles as their sketches in bits.  Each unit has an outline, one set's short sketch
+  and how far the others are from it, which drops pairs of blocks as they are formed:
+  phrases that unlike texts share connect no units, however large the corpus.  Sets of
+  units that stay connected compare their own sketches.
 * Sets connected by what is left form small clusters (large ones are split).  Each
   set moves to its cluster once and is compared exactly there.  A set linked to
   another takes over its group, so sets of one group are never compared again, and
@@ -41,6 +45,10 @@ SKETCHES_PER_SHARD = 4_000
 SHINGLES_PER_SHARD = 2_000_000
 #: Bits of the smallest sketches, and shingles from which they grow with the set.
 _SKETCH, _SKETCHED = 1024, 2048
+#: An odd factor, which puts hashes in another order.
+_REORDER = np.uint64(0x9E3779B97F4A7C15)
+#: Whole numbers of 64 bits in the short sketch of a unit's outline.
+_OUTLINE = 8
 
 
 def shingles(text: bytes | None, width: int) -> np.ndarray:
@@ -66,6 +74,26 @@ def sketch(found: np.ndarray) -> bytes:
     return np.packbits((counts & 1).astype(np.uint8)).tobytes()
 
 
+def folded(bits: bytes) -> np.ndarray:
+    """The short sketch that a longer one folds to, as signed numbers of 64 bits."""
+    return np.bitwise_xor.reduce(np.frombuffer(bits, np.int64).reshape(-1, _OUTLINE))
+
+
+def _bits_apart(one: str, other: str) -> Column:
+    """In how many bits two columns of short sketches differ."""
+    return sum(F.bit_count(F.col(one)[i].bitwiseXOR(F.col(other)[i])) for i in range(_OUTLINE))
+
+
+def _outlines(units: DataFrame) -> DataFrame:
+    """Each unit's ``centre``, the short sketch of one of its sets, the ``radius`` in bits around it, and the ``largest`` size."""
+    centre = F.first("short").over(Window.partitionBy("unit").orderBy("digest"))
+    return units.select("unit", "size", "short", centre.alias("centre")).groupBy("unit").agg(
+        F.first("centre").alias("centre"),
+        F.max(_bits_apart("centre", "short")).alias("radius"),
+        F.max("size").alias("largest"),
+    )
+
+
 class Sketches:
     """Sketches of several lengths, to compare one with many."""
 
@@ -120,17 +148,18 @@ def _describe(width: int, percent: int, frequent: np.ndarray, ranks: np.ndarray)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches, "text", 1 << 20):
-            sizes, digests, sketches, units, prefixes = [], [], [], [], []
+            sizes, digests, sketches, shorts, units, prefixes = [], [], [], [], [], []
             for text in batch.column("text").to_pylist():
                 found = shingles(text, width)
                 sizes.append(len(found))
                 if not len(found):
-                    for column in (digests, sketches, units, prefixes):
+                    for column in (digests, sketches, shorts, units, prefixes):
                         column.append(None)
                     continue
                 sketches.append(sketch(found))
+                shorts.append(folded(sketches[-1]))
                 digests.append(xxhash.xxh3_128_digest(found.tobytes()))
-                units.append(int(found[0] >> np.uint64(1)))
+                units.append(int((found[0] ^ (found * _REORDER).min()) >> np.uint64(1)))
                 if len(frequent):
                     at = np.minimum(np.searchsorted(frequent, found), len(frequent) - 1)
                     rank = np.where(frequent[at] == found, ranks[at], 0)
@@ -138,8 +167,9 @@ def _describe(width: int, percent: int, frequent: np.ndarray, ranks: np.ndarray)
                 prefixes.append(signed(found[: prefix_length(len(found), percent)]))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("row"), batch.column("doc_id"), pa.array(sizes, pa.int64()),
-                 pa.array(digests, pa.binary()), pa.array(sketches, pa.binary()), pa.array(units, pa.int64()), pa.array(prefixes, pa.list_(pa.int64()))],
-                ["row", "doc_id", "size", "digest", "sketch", "unit", "prefix"],
+                 pa.array(digests, pa.binary()), pa.array(sketches, pa.binary()), pa.array(shorts, pa.list_(pa.int64())),
+                 pa.array(units, pa.int64()), pa.array(prefixes, pa.list_(pa.int64()))],
+                ["row", "doc_id", "size", "digest", "sketch", "short", "unit", "prefix"],
             )
 
     return run
@@ -299,12 +329,12 @@ def similar_groups(
     frequent = table["shingle"].to_numpy(np.int64).view(np.uint64)
     order = np.argsort(frequent)
     kind = docs.schema[id_column].dataType.simpleString()
-    schema = f"row long, doc_id {kind}, size long, digest binary, sketch binary, unit long, prefix array<long>"
+    schema = f"row long, doc_id {kind}, size long, digest binary, sketch binary, short array<long>, unit long, prefix array<long>"
     described = stored(texts.mapInArrow(_describe(width, percent, frequent[order], order + 1), schema), "shingles")
 
     # One of all documents with equal sets stands for them.
     filled = described.where("digest is not null")
-    distinct = filled.groupBy("digest").agg(F.min_by(F.struct("row", "size", "sketch", "unit"), "row").alias("one"))
+    distinct = filled.groupBy("digest").agg(F.min_by(F.struct("row", "size", "sketch", "short", "unit"), "row").alias("one"))
     distinct = stored(distinct.select("digest", "one.*"), "distinct")
     parts = distinct.groupBy("unit").agg(F.ceil(F.count("*") / UNIT_SIZE).alias("parts"))
     large = stored(parts.where("parts > 1"), "large-units")
@@ -327,14 +357,18 @@ def similar_groups(
     )
     listed = Window.partitionBy("shingle").orderBy("unit")
     neighbour = F.coalesce(F.lag("unit").over(listed), F.lead("unit").over(listed))
-    shared = stored(blocks.withColumn("neighbour", neighbour).where("neighbour is not null").drop("neighbour"), "index")
+    several = blocks.withColumn("neighbour", neighbour).where("neighbour is not null").drop("neighbour")
+    shared = stored(several.join(_outlines(units), "unit"), "index")
     a, b = shared.alias("a"), shared.alias("b")
     sizes_fit = (100 * F.col("a.most") >= percent * F.col("b.least")) & (
         100 * F.col("b.most") >= percent * F.col("a.least")
     )
     # True of the first shingle that two similar sets share, not of the later ones.
     first_fits = (100 + percent) * F.least("a.rest", "b.rest") >= percent * (F.col("a.least") + F.col("b.least"))
-    same = (F.col("a.shingle") == F.col("b.shingle")) & (F.col("a.unit") < F.col("b.unit")) & sizes_fit
+    # No set of one unit is closer to one of the other than their centres less both radii.
+    apart = _bits_apart("a.centre", "b.centre") - F.col("a.radius") - F.col("b.radius")
+    in_reach = (100 + percent) * apart <= (100 - percent) * (F.col("a.largest") + F.col("b.largest"))
+    same = (F.col("a.shingle") == F.col("b.shingle")) & (F.col("a.unit") < F.col("b.unit")) & sizes_fit & in_reach
     counted = a.join(b, same).groupBy(F.col("a.unit").alias("one"), F.col("b.unit").alias("other")).agg(
         F.count("*").alias("shared"),
         F.max(first_fits).alias("fits"),
