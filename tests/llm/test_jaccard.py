@@ -82,3 +82,14 @@ def test_copies_with_a_fifth_added_go(spark):
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert similar_groups(docs).count() == 0
+
+
+def test_a_shared_phrase_connects_no_unlike_texts(spark, monkeypatch):
+    rng = random.Random(3)
+    phrase = [f"p{i}" for i in range(12)]
+    texts = [" ".join(phrase + [f"w{rng.randrange(10**6)}" for _ in range(rng.randint(80, 100))]) for _ in range(60)]
+    linked, real = [], jaccard._connected
+    monkeypatch.setattr(jaccard, "_connected", lambda links: linked.append(links.count()) or real(links))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r.component_id for r in similar_groups(docs).collect()} == set(range(60))
+    assert linked == [0, 0, 0]
