@@ -49,10 +49,9 @@ def bipartite_components(edges: DataFrame, repos: DataFrame) -> DataFrame:
 
 
 def _inflow(edges: DataFrame, scores: DataFrame, source: str, target: str) -> DataFrame:
-    """Per target node: its number of edges and the score its neighbours pass on."""
+    """Per target node: the score its neighbours pass on."""
     share = scores.select(source, (F.col("score") / F.col("deg")).alias("share"))
-    return edges.join(share, source).groupBy(target).agg(
-        F.count(F.lit(1)).alias("deg"), F.sum("share").alias("inflow"))
+    return edges.join(share, source).groupBy(target).agg(F.sum("share").alias("inflow"))
 
 
 def bipartite_pagerank(
@@ -62,28 +61,46 @@ def bipartite_pagerank(
 
     Every node has an edge, so no rank is lost and scores sum to 1.  A round
     updates all actors from the repositories, then all repositories from the
-    new actor scores, which takes half the rounds of updating both from old
-    scores.  Rounds start from uniform scores and continue until the total
-    absolute change of the repositories is below `tol`, i.e. to the fixed
-    point; it is an error if `max_rounds` do not get there.  Only repository
-    scores are kept between rounds, checkpointed to the shared folder so that
-    the plan does not grow.  Returns (kind, id, score), where kind is 'a' for
-    actors and 'r' for repositories.
+    new actor scores.  Such a double step shrinks errors by factors between 0
+    and the squared damping, so Chebyshev steps, which also look at the scores
+    before the last, take about a quarter of the rounds.  Rounds start from
+    uniform scores and continue until a double step would change the
+    repositories by less than `tol` in total, i.e. to the fixed point; it is an
+    error if `max_rounds` do not get there.  The edges are stored once by
+    repository and once by actor, so that rounds move scores only.  Repository
+    scores are checkpointed to the shared folder so that the plan does not
+    grow.  Returns (kind, id, score), where kind is 'a' for actors and 'r' for
+    repositories.
     """
-    pairs = _checkpointed(edges.select("actor_id", "repo_id").distinct())
-    repos = pairs.groupBy("repo_id").agg(F.count(F.lit(1)).alias("deg"))
-    n = repos.count() + pairs.select("actor_id").distinct().count()
+    spark = edges.sparkSession
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    by_repo = _checkpointed(edges.select("actor_id", "repo_id").distinct().repartition(parts, "repo_id"))
+    by_actor = _checkpointed(by_repo.repartition(parts, "actor_id"))
+    actor_deg = _checkpointed(by_actor.groupBy("actor_id").agg(F.count(F.lit(1)).alias("deg")))
+    repos = by_repo.groupBy("repo_id").agg(F.count(F.lit(1)).alias("deg"))
+    n = repos.count() + actor_deg.count()
     score = (F.lit(1 - damping) / n + damping * F.col("inflow")).alias("score")
-    repos = repos.withColumn("score", F.lit(1.0) / n)
-    for _ in range(max_rounds if n else 0):
-        actors = _inflow(pairs, repos, "repo_id", "actor_id").select("actor_id", "deg", score)
-        new = _inflow(pairs, actors, "actor_id", "repo_id").select("repo_id", "deg", score)
-        before = repos.select("repo_id", F.col("score").alias("before"))
-        repos = _checkpointed(new.join(before, "repo_id"))
-        if repos.agg(F.sum(F.abs(F.col("score") - F.col("before")))).first()[0] < tol:
+    repos = _checkpointed(repos.select("repo_id", "deg", (F.lit(1.0) / n).alias("score"), F.lit(0.0).alias("before")))
+
+    def passed_on(repos: DataFrame) -> DataFrame:
+        return _inflow(by_repo, repos, "repo_id", "actor_id").select("actor_id", score)
+
+    spread = damping**2 / (2 - damping**2)
+    weight = 1.0
+    for k in range(max_rounds if n else 0):
+        actors = passed_on(repos).join(actor_deg, "actor_id")
+        stepped = _inflow(by_actor, actors, "actor_id", "repo_id").select("repo_id", score.alias("stepped"))
+        weight = 1.0 if k == 0 else 1 / (1 - spread**2 * weight / (2 if k == 1 else 4))
+        ahead = F.col("score") + (F.col("stepped") - F.col("score")) * (2 / (2 - damping**2))
+        new = _checkpointed(repos.join(stepped, "repo_id").select(
+            "repo_id", "deg", (weight * ahead + (1 - weight) * F.col("before")).alias("score"),
+            F.col("score").alias("before"), "stepped"))
+        change = new.agg(F.sum(F.abs(F.col("stepped") - F.col("before")))).first()[0]
+        repos = new.drop("stepped")
+        if change < tol:
             break
     else:
         if n:
             raise RuntimeError(f"PageRank did not converge to {tol} in {max_rounds} rounds")
-    actors = _inflow(pairs, repos, "repo_id", "actor_id").select(F.lit("a").alias("kind"), F.col("actor_id").alias("id"), score)
+    actors = passed_on(repos).select(F.lit("a").alias("kind"), F.col("actor_id").alias("id"), "score")
     return actors.unionByName(repos.select(F.lit("r").alias("kind"), F.col("repo_id").alias("id"), "score"))
